@@ -280,6 +280,22 @@ def reconcile(
     return apply_options(rows, cfg)
 
 
+def reconcile_loans(
+    loans: DataFrame,
+    reviews: DataFrame,
+    tables: LoanTables,
+    cfg: ReconConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Reconciled rows of the given open-loan rows only.
+
+    A loan's rows depend only on its own lookup matches and on the reviews
+    of its own review key, so reconciling a subset of loans gives exactly
+    their rows of the full portfolio.
+    """
+    rows = fill_from_matched_review(resolved_rows(joined_rows(loans, reviews, tables, cfg), cfg))
+    return apply_options(rows, cfg)
+
+
 def report_filter(source: str | None = None) -> str:
     cond = "included = 'Y'"
     if source is not None:

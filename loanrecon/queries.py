@@ -243,3 +243,17 @@ def merge_review_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_all_month_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_run_folder(spark, "reconcile_all_month_ends")
     return jobs.reconcile_all_month_ends(load_tables(spark, tables_dir), store, CFG)
+
+
+# --- streams ----------------------------------------------------------------
+
+def review_stream_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loanrecon.streaming.reviews import review_stream_consolidation as run
+
+    return run(spark, tables_dir)
+
+
+def review_stream_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loanrecon.streaming.reviews import review_stream_reconciliation as run
+
+    return run(spark, tables_dir)

@@ -131,6 +131,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
+
+
 def table_name(store_dir: str, table: str) -> str:
     """Catalog name of ``table`` stored under ``store_dir`` (stable per folder)."""
     digest = hashlib.sha1(store_dir.encode("utf-8")).hexdigest()[:12]
