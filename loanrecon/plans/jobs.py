@@ -34,6 +34,20 @@ def portfolio_table(tables: LoanTables, store_dir: str, name: str = "portfolio")
     )
 
 
+def store_reviews(tables: LoanTables, store_dir: str, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Store the consolidated review list of the close ``cfg.date_key``; return it as stored.
+
+    The list is kept under the close's ``date_key``, so storing it again
+    replaces that close's list only.
+    """
+    d = cfg.date_key
+    table = PartitionedTable(
+        tables.spark, table_name(store_dir, "reviews"), f"{store_dir}/reviews", REVIEWS_BY_DATE, ["date_key"]
+    )
+    table.overwrite_partition(consolidate_reviews(tables, cfg).withColumn("date_key", F.lit(d)), {"date_key": d})
+    return table.read().where(F.col("date_key") == d).drop("date_key")
+
+
 def month_end_reconciliation(tables: LoanTables, store_dir: str, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the whole close for ``cfg.date_key`` and return the stored portfolio rows.
 
@@ -50,13 +64,7 @@ def month_end_reconciliation(tables: LoanTables, store_dir: str, cfg: ReconConfi
         tables.table(name)
     d = cfg.date_key
 
-    reviews_t = PartitionedTable(
-        spark, table_name(store_dir, "reviews"), f"{store_dir}/reviews", REVIEWS_BY_DATE, ["date_key"]
-    )
-    reviews_t.overwrite_partition(
-        consolidate_reviews(tables, cfg).withColumn("date_key", F.lit(d)), {"date_key": d}
-    )
-    stored_reviews = reviews_t.read().where(F.col("date_key") == d).drop("date_key")
+    stored_reviews = store_reviews(tables, store_dir, cfg)
 
     portfolio_t = portfolio_table(tables, store_dir)
     portfolio_t.overwrite_partition(reconcile(tables, cfg, reviews=stored_reviews), {"date_key": d})
@@ -82,7 +90,7 @@ def rerun_overwrite(
     A month-end run again replaces its earlier rows, and a rebuild with no
     rows leaves its month-end empty; other month-ends stay untouched.
     """
-    reviews = materialize(consolidate_reviews(tables, cfg), f"{store_dir}/consolidated_reviews")
+    reviews = store_reviews(tables, store_dir, cfg)
     table = portfolio_table(tables, store_dir)
     for d in runs:
         table.overwrite_partition(reconcile(tables, cfg.for_date(d), reviews=reviews), {"date_key": d})
@@ -96,7 +104,7 @@ def reconcile_all_month_ends(tables: LoanTables, store_dir: str, cfg: ReconConfi
     together (far fewer than ledger rows), and each rebuilt month-end
     replaces its stored partition.
     """
-    reviews = materialize(consolidate_reviews(tables, cfg), f"{store_dir}/consolidated_reviews")
+    reviews = store_reviews(tables, store_dir, cfg)
     table = portfolio_table(tables, store_dir)
     table.overwrite_partitions(reconcile(tables, cfg, reviews=reviews, all_dates=True))
     return table.read()
@@ -134,7 +142,7 @@ def merge_review_backfill(tables: LoanTables, store_dir: str, cfg: ReconConfig =
     nothing.
     """
     d = cfg.date_key
-    reviews = materialize(consolidate_reviews(tables, cfg), f"{store_dir}/consolidated_reviews")
+    reviews = store_reviews(tables, store_dir, cfg)
     table = portfolio_table(tables, store_dir, "portfolio_enriched")
     table.overwrite_partition(enrich_portfolio(tables, cfg, reviews=reviews), {"date_key": d})
     merge_backfill(table, reviews, cfg)
