@@ -127,14 +127,11 @@ def ledger_duplicates(tables: LoanTables) -> DataFrame:
 def ledger_restatements(tables: LoanTables) -> DataFrame:
     """Accounts with two or more different rows in one month-end.
 
-    Rows are shuffled once on (date_key, acct_nbr); that partitioning also
-    serves the per-row distinct step, so both aggregates share one exchange.
+    Distinct rows are counted first with a map-side partial aggregate, so a
+    row loaded many times collapses before it is shuffled; the per-account
+    step then aggregates those counts.
     """
-    versions = (
-        tables.ledger.repartition("date_key", "acct_nbr")
-        .groupBy(*LEDGER_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-    )
+    versions = tables.ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
     return (
         versions.groupBy("date_key", "acct_nbr")
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("__copies").cast("bigint").alias("rows"))

@@ -36,3 +36,43 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_hot_loan_number_is_split_across_tasks(spark):
+    """A placeholder number on most ledger rows: the lookup joins never see it
+    (distinct numbers), and AQE splits its partition in the two row joins."""
+    import golden
+    from loanrecon.plans import portfolio
+
+    # Invented rows: 3,000 open loans not yet boarded, all on the placeholder number.
+    hot = [golden._ledger(f"H{i:04d}", "ML", "00-00000000", golden.SF, 700, 1) for i in range(3000)]
+    overrides = {
+        "ledger": golden.LEDGER + hot,
+        "origination": golden.ORIGINATION + [("00000000", None)],
+        "loan_facts": golden.LOAN_FACTS + [("00-00000000", None, None)],
+    }
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = portfolio.reconcile(golden.golden_tables(spark, overrides))
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == len(golden.RECONCILED) + len(hot)
+    hot_rows = [r for r in rows if r.loan_nbr_fmt == "00-00000000"]
+    assert all(r.included == "N" and r.orig_fico is None for r in hot_rows)
+    skewed = [line for line in plan.split("\n") if "SortMergeJoin(skew=true)" in line]
+    assert len(skewed) == 2
