@@ -29,6 +29,18 @@ REAL_ESTATE_CATEGORIES = (
 )
 
 
+# Placeholder loan number of loans not yet boarded onto a loan system.
+PLACEHOLDER_LOAN_NUMBER = "00-00000000"
+
+# Review statuses (match form) read as a pass, a fail or a pending recheck;
+# NULL or blank is "missing" and anything else "other".
+REVIEW_STATUS_CLASSES = {
+    "passed": ("OK", "CHECKED", "YES", "Y"),
+    "failed": ("NO", "N", "EXCEPTION"),
+    "pending": ("RECHECK",),
+}
+
+
 @dataclass(frozen=True)
 class ReviewList:
     """How one manually kept review list maps onto the common review shape."""

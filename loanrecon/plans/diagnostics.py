@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanrecon.config import DEFAULT_CONFIG, ReconConfig
 from loanrecon.functions.keys import customer_key_sql, loan_key_sql, short_number_sql
-from loanrecon.functions.text import match_key, match_key_sql
+from loanrecon.functions.text import match_key, match_key_sql, sql_string
 from loanrecon.plans.portfolio import (
     LOOKUP_JOIN_KEY,
     distinct_loan_numbers,
@@ -309,4 +309,97 @@ __all__ = [
     "attribute_gaps",
     "review_discrepancies",
     "report_summary",
+    "placeholder_loans",
+    "review_status_classes",
+    "review_coverage_by_category",
+    "attribute_changes",
 ]
+
+
+def placeholder_loans(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Open loans on the placeholder loan number, per month-end and source.
+
+    Such loans are not yet boarded onto a loan system, so no lookup can
+    know them; the count and balance per month-end show what is left to
+    board before a close.
+    """
+    from loanrecon.config import PLACEHOLDER_LOAN_NUMBER
+
+    loans = open_loans(tables.ledger, cfg, all_dates=True).where(
+        f"{match_key_sql('loan_nbr_fmt')} = '{PLACEHOLDER_LOAN_NUMBER}'"
+    )
+    per_account = loans.groupBy("date_key", match_key("src_type_cd").alias("source"), "acct_nbr").agg(
+        F.count(F.lit(1)).alias("__rows"), F.sum("orig_balance").alias("__balance")
+    )
+    return per_account.groupBy("date_key", "source").agg(
+        F.sum("__rows").cast("bigint").alias("placeholder_rows"),
+        F.count("acct_nbr").alias("accounts"),
+        F.sum("__balance").alias("balance"),
+    )
+
+
+def review_status_class_sql(status: str) -> str:
+    """SQL CASE giving the class of a review status (see ``REVIEW_STATUS_CLASSES``)."""
+    from loanrecon.config import REVIEW_STATUS_CLASSES
+
+    branches = " ".join(
+        f"WHEN {match_key_sql(status)} IN ({', '.join(sql_string(v) for v in values)}) THEN '{name}'"
+        for name, values in REVIEW_STATUS_CLASSES.items()
+    )
+    return f"CASE WHEN {status} IS NULL OR trim({status}) = '' THEN 'missing' {branches} ELSE 'other' END"
+
+
+def review_status_classes(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Consolidated reviews per list and status class, with the spellings seen."""
+    classed = consolidate_reviews(tables, cfg).selectExpr(
+        "src_type_cd AS list", f"{review_status_class_sql('status')} AS status_class", "status"
+    )
+    per_spelling = classed.groupBy("list", "status_class", "status").agg(F.count(F.lit(1)).alias("__n"))
+    return per_spelling.groupBy("list", "status_class").agg(
+        F.sum("__n").cast("bigint").alias("reviews"),
+        F.count("status").alias("spellings"),
+    )
+
+
+def review_coverage_by_category(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Open loans per source and category, and how many of them a review matched."""
+    reviews = review_match_counts(consolidate_reviews(tables, cfg))
+    loans = open_loans(tables.ledger, cfg).selectExpr(
+        f"{match_key_sql('src_type_cd')} AS source",
+        f"{match_key_sql('balance_sheet_category')} AS category",
+        f"{match_key_sql(loan_review_key_sql(cfg))} AS __rk",
+    )
+    flagged = loans.join(reviews, "__rk", "left").selectExpr(
+        "source", "category", "CAST(coalesce(review_matches, 0) > 0 AS INT) AS __hit"
+    )
+    return flagged.groupBy("source", "category").agg(
+        F.count(F.lit(1)).alias("open_rows"), F.sum("__hit").cast("bigint").alias("reviewed_rows")
+    )
+
+
+def attribute_changes(
+    tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG, portfolio: DataFrame | None = None
+) -> DataFrame:
+    """Accounts whose reconciled original FICO or LTV takes more than one value over the month-ends.
+
+    Original attributes of an originated loan should not move; a change
+    points at restated lookups, key collisions or a review that overrode a
+    value in one month only. ``portfolio`` is the reconciled portfolio of
+    every month-end (computed when not given).
+    """
+    if portfolio is None:
+        portfolio = reconcile(tables, cfg, all_dates=True)
+    keyed = portfolio.selectExpr(
+        f"{match_key_sql('src_type_cd')} AS source", "acct_nbr", "date_key", "orig_fico", "orig_ltv"
+    )
+    per_value = keyed.groupBy("source", "acct_nbr", "date_key", "orig_fico", "orig_ltv").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    per_account = per_value.groupBy("source", "acct_nbr").agg(
+        F.count_distinct("date_key").alias("month_ends"),
+        F.count_distinct("orig_fico").alias("fico_values"),
+        F.count_distinct("orig_ltv").alias("ltv_values"),
+        F.min("date_key").alias("first_date_key"),
+        F.max("date_key").alias("last_date_key"),
+    )
+    return per_account.where("fico_values > 1 OR ltv_values > 1")

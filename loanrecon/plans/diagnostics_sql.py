@@ -161,3 +161,39 @@ SELECT g.report,
           AND (fico_curr IS NULL OR orig_fico IS NULL OR orig_ltv IS NULL)) AS gaps
 FROM (VALUES ('AFS'), ('ML'), ('IL')) g(report)
 """
+
+PLACEHOLDER_LOANS_SQL = with_ctes(open_loans_cte(None)) + f"""
+SELECT date_key, {m('src_type_cd')} AS source, count(*) AS placeholder_rows,
+       count(DISTINCT acct_nbr) AS accounts, sum(orig_balance) AS balance
+FROM open_loans WHERE {m('loan_nbr_fmt')} = '00-00000000'
+GROUP BY 1, 2
+"""
+
+_STATUS_CLASS = (
+    "CASE WHEN status IS NULL OR trim(status) = '' THEN 'missing' "
+    f"WHEN {m('status')} IN ('OK', 'CHECKED', 'YES', 'Y') THEN 'passed' "
+    f"WHEN {m('status')} IN ('NO', 'N', 'EXCEPTION') THEN 'failed' "
+    f"WHEN {m('status')} IN ('RECHECK') THEN 'pending' ELSE 'other' END"
+)
+
+REVIEW_STATUS_CLASSES_SQL = with_ctes(CONFORMED_CTE, CONSOLIDATED_CTE) + f"""
+SELECT src_type_cd AS list, {_STATUS_CLASS} AS status_class, count(*) AS reviews,
+       count(DISTINCT status) AS spellings
+FROM consolidated GROUP BY 1, 2
+"""
+
+REVIEW_COVERAGE_BY_CATEGORY_SQL = with_ctes(CONFORMED_CTE, CONSOLIDATED_CTE, open_loans_cte()) + f"""
+SELECT {m('src_type_cd')} AS source, {m('balance_sheet_category')} AS category, count(*) AS open_rows,
+       CAST(sum(CASE WHEN EXISTS (SELECT 1 FROM consolidated c WHERE {m('c.acct_nbr')} = {OPEN_RK})
+                THEN 1 ELSE 0 END) AS BIGINT) AS reviewed_rows
+FROM open_loans o GROUP BY 1, 2
+"""
+
+ATTRIBUTE_CHANGES_SQL = portfolio_ctes(None) + f"""
+SELECT * FROM (
+  SELECT {m('src_type_cd')} AS source, acct_nbr, count(DISTINCT date_key) AS month_ends,
+         count(DISTINCT orig_fico) AS fico_values, count(DISTINCT orig_ltv) AS ltv_values,
+         min(date_key) AS first_date_key, max(date_key) AS last_date_key
+  FROM reconciled GROUP BY 1, 2
+) WHERE fico_values > 1 OR ltv_values > 1
+"""

@@ -257,3 +257,21 @@ def review_stream_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     from loanrecon.streaming.reviews import review_stream_reconciliation as run
 
     return run(spark, tables_dir)
+
+
+# --- further checks of the close ----------------------------------------------
+
+def placeholder_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dg.placeholder_loans(load_tables(spark, tables_dir), CFG)
+
+
+def review_status_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dg.review_status_classes(load_tables(spark, tables_dir), CFG)
+
+
+def review_coverage_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dg.review_coverage_by_category(load_tables(spark, tables_dir), CFG)
+
+
+def attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dg.attribute_changes(load_tables(spark, tables_dir), CFG)
