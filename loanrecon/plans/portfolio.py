@@ -21,6 +21,7 @@ Plan shape (what Catalyst receives):
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 from loanrecon.config import DEFAULT_CONFIG, ReconConfig
@@ -154,24 +155,54 @@ def review_side(reviews: DataFrame) -> DataFrame:
     ).where("__rk IS NOT NULL")
 
 
-def joined_rows(
+LOAN_IDENTITY = ("src_type_cd", "acct_nbr", "loan_nbr_fmt")
+
+
+def loan_matches(
     loans: DataFrame,
     reviews: DataFrame,
     tables: LoanTables,
     cfg: ReconConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Open-loan rows with every review match and lookup combination attached.
+    """Review matches and lookup combinations of each distinct loan identity.
 
-    One row per ledger row, review match and lookup combination; the review
-    source is not compared. Reviews are joined first because they fan out
-    less, so fewer rows cross the second shuffle.
+    Every join key of the reconciliation is a function of (source, account,
+    loan number), so the joins run on the distinct identities of ``loans``:
+    one row per identity, review match and lookup combination. Across
+    month-ends an identity repeats every month, so this table is far smaller
+    than the ledger rows.
     """
+    ids = loans.select(*LOAN_IDENTITY).distinct()
     with_reviews = (
-        loans.selectExpr("*", f"{match_key_sql(loan_review_key_sql(cfg))} AS __rk")
+        ids.selectExpr("*", f"{match_key_sql(loan_review_key_sql(cfg))} AS __rk")
         .join(review_side(reviews), "__rk", "left")
         .drop("__rk")
     )
-    return with_reviews.join(lookup_matches(loans, tables), "loan_nbr_fmt", "left")
+    return with_reviews.join(lookup_matches(ids, tables), "loan_nbr_fmt", "left")
+
+
+def joined_rows(
+    loans: DataFrame,
+    reviews: DataFrame,
+    tables: LoanTables,
+    cfg: ReconConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Open-loan rows with every review match and lookup combination attached.
+
+    One row per ledger row, review match and lookup combination; the review
+    source is not compared. The ledger rows cross one shuffle only: the join
+    to their identity's matches, a null-safe equi-join on the three identity
+    columns. A placeholder loan number shared by many loans does not make
+    that key hot, since the account is part of it.
+    """
+    matches = loan_matches(loans, reviews, tables, cfg)
+    renamed = matches.selectExpr(
+        *[f"{c} AS __id_{c}" for c in LOAN_IDENTITY],
+        *[c for c in matches.columns if c not in LOAN_IDENTITY],
+    )
+    cond = " AND ".join(f"{c} <=> __id_{c}" for c in LOAN_IDENTITY)
+    joined = loans.join(renamed, F.expr(cond), "left")
+    return joined.drop(*[f"__id_{c}" for c in LOAN_IDENTITY])
 
 
 def resolved_columns(cfg: ReconConfig = DEFAULT_CONFIG) -> list[str]:

@@ -39,8 +39,9 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
 
 
 def test_hot_loan_number_is_split_across_tasks(spark):
-    """A placeholder number on most ledger rows: the lookup joins never see it
-    (distinct numbers), and AQE splits its partition in the two row joins."""
+    """A placeholder number on most ledger rows: the lookup joins see it once
+    (distinct numbers), the row join is keyed by the whole loan identity, and
+    AQE splits the one join where it stays hot (reviews by loan number)."""
     import golden
     from loanrecon.plans import portfolio
 
@@ -75,4 +76,4 @@ def test_hot_loan_number_is_split_across_tasks(spark):
     hot_rows = [r for r in rows if r.loan_nbr_fmt == "00-00000000"]
     assert all(r.included == "N" and r.orig_fico is None for r in hot_rows)
     skewed = [line for line in plan.split("\n") if "SortMergeJoin(skew=true)" in line]
-    assert len(skewed) == 2
+    assert len(skewed) >= 1
