@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrecon.config import DEFAULT_CONFIG, ReconConfig
+from loanrecon.config import DEFAULT_CONFIG, PLACEHOLDER_LOAN_NUMBER, REVIEW_STATUS_CLASSES, ReconConfig
 from loanrecon.functions.keys import customer_key_sql, loan_key_sql, short_number_sql
 from loanrecon.functions.text import match_key, match_key_sql, sql_string
 from loanrecon.plans.portfolio import (
@@ -24,6 +24,7 @@ from loanrecon.plans.portfolio import (
     reviewed_loans,
 )
 from loanrecon.plans.reviews import consolidate_reviews
+from loanrecon.plans.steps import join_reviews
 from loanrecon.schemas import LEDGER_COLUMNS, REVIEW_COLUMNS
 from loanrecon.sources.readers import LoanTables
 
@@ -77,8 +78,6 @@ def review_conflicts(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> D
 
 def cross_source_reviews(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Open loans matched by a review from another source's list."""
-    from loanrecon.plans.steps import join_reviews
-
     j = join_reviews(tables, cfg)
     return j.where(
         F.col("review_acct_nbr").isNotNull()
@@ -323,8 +322,6 @@ def placeholder_loans(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) ->
     know them; the count and balance per month-end show what is left to
     board before a close.
     """
-    from loanrecon.config import PLACEHOLDER_LOAN_NUMBER
-
     loans = open_loans(tables.ledger, cfg, all_dates=True).where(
         f"{match_key_sql('loan_nbr_fmt')} = '{PLACEHOLDER_LOAN_NUMBER}'"
     )
@@ -340,8 +337,6 @@ def placeholder_loans(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) ->
 
 def review_status_class_sql(status: str) -> str:
     """SQL CASE giving the class of a review status (see ``REVIEW_STATUS_CLASSES``)."""
-    from loanrecon.config import REVIEW_STATUS_CLASSES
-
     branches = " ".join(
         f"WHEN {match_key_sql(status)} IN ({', '.join(sql_string(v) for v in values)}) THEN '{name}'"
         for name, values in REVIEW_STATUS_CLASSES.items()

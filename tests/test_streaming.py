@@ -61,3 +61,26 @@ def test_stream_reconciliation_upserts_to_the_batch_portfolio(spark, scratch):
     restarted = review_streams(spark, locations, DEFAULT_CONFIG)
     reconcile_review_stream(tables, restarted, store, DEFAULT_CONFIG, buckets=4).awaitTermination()
     assert rows(read_stream_portfolio(tables, store)) == expected
+
+
+def test_reviews_arriving_after_a_restart_are_upserted(spark, scratch):
+    """Part of the rows arrive, the stream stops, the rest arrive later."""
+    source = write_golden(spark, f"{scratch}/in")
+    tables = golden_tables(spark)
+    early, late = {}, {}
+    for name in LISTS:
+        data = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{source}/{name}.parquet").collect()
+        early[name], late[name] = data[1::2], data[0::2]
+    folders = {name: f"{scratch}/streams/{name}" for name in LISTS}
+    for name in LISTS:
+        spark.createDataFrame(early[name], INPUT_SCHEMAS[name]).coalesce(1).write.parquet(folders[name])
+    store = f"{scratch}/store"
+    first = review_streams(spark, folders, DEFAULT_CONFIG)
+    reconcile_review_stream(tables, first, store, DEFAULT_CONFIG, buckets=4).awaitTermination()
+    partial = rows(read_stream_portfolio(tables, store))
+    assert partial == rows(portfolio.reconcile(golden_tables(spark, {n: early[n] for n in LISTS})))
+    for name in LISTS:
+        spark.createDataFrame(late[name], INPUT_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(folders[name])
+    second = review_streams(spark, folders, DEFAULT_CONFIG)
+    reconcile_review_stream(tables, second, store, DEFAULT_CONFIG, buckets=4).awaitTermination()
+    assert rows(read_stream_portfolio(tables, store)) == rows(portfolio.reconcile(tables))
