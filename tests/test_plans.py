@@ -77,3 +77,23 @@ def test_hot_loan_number_is_split_across_tasks(spark):
     assert all(r.included == "N" and r.orig_fico is None for r in hot_rows)
     skewed = [line for line in plan.split("\n") if "SortMergeJoin(skew=true)" in line]
     assert len(skewed) >= 1
+
+
+def test_ledger_partitioned_by_month_end_is_pruned(spark, scratch):
+    from collections import Counter
+
+    import golden
+    from loanrecon.plans import portfolio
+    from loanrecon.sources.readers import load_tables
+
+    folder = golden.write_golden(spark, f"{scratch}/flat")
+    by_month = f"{scratch}/by_month"
+    spark.read.parquet(f"{folder}/ledger.parquet").write.partitionBy("date_key").parquet(f"{by_month}/ledger")
+    locations = {name: f"{folder}/{name}.parquet" for name in golden.ROWS}
+    locations["ledger"] = f"{by_month}/ledger"
+    tables = load_tables(spark, locations)
+    loans = portfolio.open_loans(tables.ledger)
+    plan = loans._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_key" in plan and "(date_key#" in plan
+    got = Counter(map(tuple, portfolio.reconcile(tables).collect()))
+    assert got == Counter(map(tuple, portfolio.reconcile(golden.golden_tables(spark)).collect()))
