@@ -87,3 +87,36 @@ def test_orig_ltv_rule_every_branch(spark):
 def test_included_flag(spark):
     df = spark.createDataFrame([("x",), (None,)], "r string")
     assert [r[0] for r in df.select(included_flag("r IS NOT NULL")).collect()] == ["Y", "N"]
+
+
+def _python_customer_key(n):
+    if n is None:
+        return None
+    if n[3:4] == "7":
+        return "0" + n[3:9] + n[-1:]
+    return n[-8:]
+
+
+def _python_loan_key(n):
+    if n is None:
+        return None
+    if n[3:4] == "7":
+        return n[:2] + "-0" + n[3:9] + n[-1:]
+    return n
+
+
+def test_key_derivation_matches_plain_slicing(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789-7 Xé"))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(alphabet, max_size=14)), min_size=1, max_size=60))
+    def check(numbers):
+        df = spark.createDataFrame([(n,) for n in numbers], "n string")
+        got = [tuple(r) for r in df.select(customer_key("n"), loan_key("n"), short_number("n")).collect()]
+        want = [(_python_customer_key(n), _python_loan_key(n), None if n is None else n[-8:]) for n in numbers]
+        assert got == want
+
+    check()

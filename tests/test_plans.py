@@ -97,3 +97,24 @@ def test_ledger_partitioned_by_month_end_is_pruned(spark, scratch):
     assert "PartitionFilters: [isnotnull(date_key" in plan and "(date_key#" in plan
     got = Counter(map(tuple, portfolio.reconcile(tables).collect()))
     assert got == Counter(map(tuple, portfolio.reconcile(golden.golden_tables(spark)).collect()))
+
+
+LAZY_QUERIES = [
+    "scan_ledger", "scan_review_lists", "scan_lookups", "conform_reviews", "union_reviews",
+    "consolidate_reviews", "review_donors", "open_loans", "match_key", "commercial_flag", "customer_key",
+    "loan_key", "short_number", "review_key", "join_origination", "join_loan_facts", "join_employee_loans",
+    "join_collateral", "join_reviews", "resolve_orig_fico", "resolve_orig_ltv", "review_flags",
+    "portfolio_enriched", "portfolio_reconciled", "reviewed_loans", "report_afs", "report_ml", "report_il",
+    "order_portfolio", "with_orig_balance", "category_filter", "unmatched_status", "orphan_reviews",
+    "review_conflicts", "cross_source_reviews", "key_collisions", "lookup_fanout", "ledger_duplicates",
+    "ledger_restatements", "attribute_gaps", "review_discrepancies", "report_summary", "lookup_coverage",
+    "placeholder_loans", "review_status_classes", "review_coverage_by_category", "attribute_changes",
+]
+
+
+def test_no_query_plans_a_nested_loop_or_python(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for name in LAZY_QUERIES:
+        plan = plan_text(getattr(queries, name)(spark, folder))
+        for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (name, bad)
