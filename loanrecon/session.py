@@ -10,6 +10,8 @@ into NULL.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -27,3 +29,14 @@ def with_recommended_settings(builder: SparkSession.Builder, overrides: dict | N
     for key, value in {**RECOMMENDED_SETTINGS, **(overrides or {})}.items():
         builder = builder.config(key, value)
     return builder
+
+
+def warn_on_missing_settings(spark: SparkSession) -> None:
+    """Warn when adaptive execution or its skew split is switched off.
+
+    Without them a key held by a large share of the rows (the placeholder
+    loan number, a group of double-loaded rows) is joined in a single task.
+    """
+    for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if spark.conf.get(key, "true").lower() != "true":
+            warnings.warn(f"{key} is off: skewed join keys will not be split across tasks", stacklevel=3)

@@ -98,6 +98,9 @@ class LoanTables:
 
 def load_tables(spark: SparkSession, locations: Mapping[str, str] | str) -> LoanTables:
     """Inputs from a mapping of name to path, or from a folder of ``<name>.parquet`` files."""
+    from loanrecon.session import warn_on_missing_settings
+
+    warn_on_missing_settings(spark)
     if isinstance(locations, str):
         locations = table_paths(locations)
     return LoanTables(spark, locations)

@@ -82,12 +82,15 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self.columns = [f.name for f in schema.fields]
         self.data_columns = [c for c in self.columns if c not in self.partition_by]
+        existed = path_exists(spark, path)
+        if not existed:
+            make_folder(spark, path)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
             f"OPTIONS ('partitionOverwriteMode' 'dynamic') "
             f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{path}'"
         )
-        if path_exists(spark, path):
+        if existed:
             # Register partitions already stored by an earlier session.
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
@@ -131,6 +134,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` (and its parents) for a table this run starts."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jvm_path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
