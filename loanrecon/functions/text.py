@@ -1,6 +1,7 @@
 """Text comparison form.
 
-Upstream text compares equal regardless of case and of trailing spaces, so
+The source systems' text compares equal regardless of case and of trailing
+spaces, so
 every join key and every text predicate goes through ``match_key`` on both
 sides. Stored spellings are never changed in outputs.
 
