@@ -1,9 +1,8 @@
 """Text comparison form.
 
 The source systems' text compares equal regardless of case and of trailing
-spaces, so
-every join key and every text predicate goes through ``match_key`` on both
-sides. Stored spellings are never changed in outputs.
+spaces, so every join key and every text predicate goes through
+``match_key`` on both sides. Stored spellings are never changed in outputs.
 
 Functions in this package take SQL expressions as strings (a column name
 is the simplest one) and return Columns parsed once on the JVM side; the
