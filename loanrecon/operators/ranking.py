@@ -23,7 +23,7 @@ class SortKey:
         return col.desc_nulls_first() if self.nulls_first else col.desc_nulls_last()
 
 
-def dense_sort_rank(df: DataFrame, keys: Sequence[SortKey], rank_name: str = "sort_rank") -> DataFrame:
+def sort_rank(df: DataFrame, keys: Sequence[SortKey], rank_name: str = "sort_rank") -> DataFrame:
     """Add ``rank_name`` = 1 + the number of rows strictly before the row.
 
     Tied rows share a rank (SQL ``RANK``). A window with no partition would

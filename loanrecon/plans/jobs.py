@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loanrecon.config import DEFAULT_CONFIG, ReconConfig
 from loanrecon.functions.text import match_key, match_key_sql
 from loanrecon.operators.backfill import backfill_nulls
-from loanrecon.operators.ranking import SortKey, dense_sort_rank
+from loanrecon.operators.ranking import SortKey, sort_rank
 from loanrecon.plans.portfolio import enrich_portfolio, loan_review_key_sql, reconcile, reviewed_loans
 from loanrecon.plans.reviews import consolidate_reviews, review_donors
 from loanrecon.schemas import INPUT_SCHEMAS, PORTFOLIO, PORTFOLIO_COLUMNS, REVIEWS
@@ -176,5 +176,5 @@ def order_portfolio(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> Da
         SortKey(match_key_sql("balance_sheet_category"), ascending=True, nulls_first=True),
         SortKey("orig_ltv", ascending=False, nulls_first=False),
     ]
-    ranked = dense_sort_rank(reconcile(tables, cfg), keys, "sort_rank")
+    ranked = sort_rank(reconcile(tables, cfg), keys, "sort_rank")
     return ranked.orderBy("sort_rank", F.xxhash64(*PORTFOLIO_COLUMNS))
