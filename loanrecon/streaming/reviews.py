@@ -87,12 +87,16 @@ def start_consolidation(streams: DataFrame, log_dir: str, checkpoint_dir: str) -
     )
 
 
-def read_consolidated(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current consolidated review list from the change log."""
+def read_review_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every review group change logged so far (empty before the first batch)."""
     if not path_exists(spark, log_dir):
         return spark.createDataFrame([], REVIEWS)
-    log = spark.read.schema(REVIEW_LOG).parquet(log_dir).selectExpr(*REVIEW_COLUMNS)
-    return consolidate(log)
+    return spark.read.schema(REVIEW_LOG).parquet(log_dir).selectExpr(*REVIEW_COLUMNS)
+
+
+def read_consolidated(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The current consolidated review list from the change log."""
+    return consolidate(read_review_log(spark, log_dir))
 
 
 def review_stream_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,12 +145,14 @@ def reconcile_review_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _write_log(batch, batch_id, log_dir)
         keys = batch.selectExpr(f"{match_key_sql('acct_nbr')} AS __rk").where("__rk IS NOT NULL").distinct()
-        current = read_consolidated(spark, log_dir)
-        reviews = (
-            current.selectExpr("*", f"{match_key_sql('acct_nbr')} AS __rk")
+        # Only the touched keys' groups are re-consolidated from the log.
+        logged = (
+            read_review_log(spark, log_dir)
+            .selectExpr("*", f"{match_key_sql('acct_nbr')} AS __rk")
             .join(keys, "__rk", "left_semi")
             .drop("__rk")
         )
+        reviews = consolidate(logged)
         touched_loans = loans.selectExpr("*", f"{rk} AS __rk").join(keys, "__rk", "left_semi").drop("__rk")
         fresh = reconcile_loans(touched_loans, reviews, tables, cfg).selectExpr("*", f"{bucket} AS bucket")
         touched_buckets = keys.selectExpr(f"{_bucket_sql('__rk', buckets)} AS bucket").distinct()
