@@ -41,6 +41,14 @@ REVIEW_STATUS_CLASSES = {
 }
 
 
+# Upper bounds (inclusive) and labels of the LTV bands of the credit profile;
+# values above the last bound fall in the last label.
+LTV_BANDS = ((60, "<=60"), (80, "60-80"), (90, "80-90"), (100, "90-100"), (None, ">100"))
+
+# Lower bounds (inclusive) and labels of the FICO bands of the credit profile.
+FICO_BANDS = ((740, ">=740"), (680, "680-739"), (620, "620-679"), (None, "<620"))
+
+
 @dataclass(frozen=True)
 class ReviewList:
     """How one manually kept review list maps onto the common review shape."""

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrecon.config import DEFAULT_CONFIG, PLACEHOLDER_LOAN_NUMBER, REVIEW_STATUS_CLASSES, ReconConfig
+from loanrecon.config import (
+    DEFAULT_CONFIG,
+    FICO_BANDS,
+    LTV_BANDS,
+    PLACEHOLDER_LOAN_NUMBER,
+    REVIEW_STATUS_CLASSES,
+    ReconConfig,
+)
 from loanrecon.functions.keys import customer_key_sql, loan_key_sql, short_number_sql
 from loanrecon.functions.text import match_key, match_key_sql, sql_string
 from loanrecon.plans.portfolio import (
@@ -312,6 +319,7 @@ __all__ = [
     "review_status_classes",
     "review_coverage_by_category",
     "attribute_changes",
+    "credit_profile",
 ]
 
 
@@ -398,3 +406,38 @@ def attribute_changes(
         F.max("date_key").alias("last_date_key"),
     )
     return per_account.where("fico_values > 1 OR ltv_values > 1")
+
+
+def ltv_band_sql(ltv: str) -> str:
+    """SQL CASE giving the LTV band of a value (see ``LTV_BANDS``); NULL is 'missing'."""
+    branches = " ".join(f"WHEN {ltv} <= {bound} THEN '{label}'" for bound, label in LTV_BANDS if bound is not None)
+    return f"CASE WHEN {ltv} IS NULL THEN 'missing' {branches} ELSE '{LTV_BANDS[-1][1]}' END"
+
+
+def fico_band_sql(fico: str) -> str:
+    """SQL CASE giving the FICO band of a score (see ``FICO_BANDS``); NULL is 'missing'."""
+    branches = " ".join(f"WHEN {fico} >= {bound} THEN '{label}'" for bound, label in FICO_BANDS if bound is not None)
+    return f"CASE WHEN {fico} IS NULL THEN 'missing' {branches} ELSE '{FICO_BANDS[-1][1]}' END"
+
+
+def credit_profile(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Reconciled portfolio rows per source, original LTV band and original FICO band.
+
+    The distribution the reconciled attributes feed into; the 'missing'
+    bands show what the backfill could not fill.
+    """
+    banded = reconcile(tables, cfg).selectExpr(
+        f"{match_key_sql('src_type_cd')} AS source",
+        f"{ltv_band_sql('orig_ltv')} AS ltv_band",
+        f"{fico_band_sql('orig_fico')} AS fico_band",
+        "acct_nbr",
+        "CAST(included = 'Y' AS INT) AS __reviewed",
+    )
+    per_account = banded.groupBy("source", "ltv_band", "fico_band", "acct_nbr").agg(
+        F.count(F.lit(1)).alias("__rows"), F.sum("__reviewed").alias("__reviewed")
+    )
+    return per_account.groupBy("source", "ltv_band", "fico_band").agg(
+        F.sum("__rows").cast("bigint").alias("rows"),
+        F.count("acct_nbr").alias("accounts"),
+        F.sum("__reviewed").cast("bigint").alias("reviewed_rows"),
+    )

@@ -197,3 +197,14 @@ SELECT * FROM (
   FROM reconciled GROUP BY 1, 2
 ) WHERE fico_values > 1 OR ltv_values > 1
 """
+
+CREDIT_PROFILE_SQL = portfolio_ctes() + f"""
+SELECT {m('src_type_cd')} AS source,
+       CASE WHEN orig_ltv IS NULL THEN 'missing' WHEN orig_ltv <= 60 THEN '<=60' WHEN orig_ltv <= 80 THEN '60-80'
+            WHEN orig_ltv <= 90 THEN '80-90' WHEN orig_ltv <= 100 THEN '90-100' ELSE '>100' END AS ltv_band,
+       CASE WHEN orig_fico IS NULL THEN 'missing' WHEN orig_fico >= 740 THEN '>=740'
+            WHEN orig_fico >= 680 THEN '680-739' WHEN orig_fico >= 620 THEN '620-679' ELSE '<620' END AS fico_band,
+       count(*) AS rows, count(DISTINCT acct_nbr) AS accounts,
+       CAST(sum(CASE WHEN included = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS reviewed_rows
+FROM reconciled GROUP BY 1, 2, 3
+"""

@@ -275,3 +275,7 @@ def review_coverage_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 def attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.attribute_changes(load_tables(spark, tables_dir), CFG)
+
+
+def credit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dg.credit_profile(load_tables(spark, tables_dir), CFG)
