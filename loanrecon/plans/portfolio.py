@@ -9,11 +9,15 @@ Plan shape (what Catalyst receives):
   every ledger row. The distinct step has a map-side partial aggregate, which
   collapses a placeholder number held by a large share of rows into one key
   before any shuffle, and the lookup joins never see that hot key.
-* The open-loan rows then take part in exactly two joins: to the
-  consolidated reviews on the review key, and to the per-number lookup
-  matches on the loan number. Small sides are broadcast by the planner under
-  its size threshold; large sides are sort-merge joined, and AQE splits a
-  skewed partition (for example the placeholder number) across tasks.
+* The review key is a function of (source, account, loan number), so the
+  reviews are joined to the distinct loan identities, which also take their
+  numbers' lookup matches. Across month-ends an identity repeats every
+  month, so this table is far smaller than the ledger.
+* The open-loan rows cross one shuffle: a null-safe join to their
+  identity's matches. Small sides are broadcast by the planner under its
+  size threshold; large sides are sort-merge joined, and AQE splits a skewed
+  partition (for example the identities sharing the placeholder number in
+  the review join) across tasks.
 * The backfill reads the review columns that the review join already
   brought, so no second review join is made and rows never multiply.
 """
@@ -23,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 from loanrecon.config import DEFAULT_CONFIG, ReconConfig
 from loanrecon.functions.keys import customer_key_sql, loan_key_sql, review_key_sql, short_number_sql
 from loanrecon.functions.rules import (
