@@ -17,20 +17,37 @@ from loanrecon.config import DEFAULT_CONFIG, ReconConfig
 from loanrecon.functions.text import match_key, match_key_sql
 from loanrecon.operators.backfill import backfill_nulls
 from loanrecon.operators.ranking import SortKey, sort_rank
-from loanrecon.plans.portfolio import enrich_portfolio, loan_review_key_sql, reconcile, reviewed_loans
+from loanrecon.plans.portfolio import (
+    enrich_portfolio,
+    loan_review_key_sql,
+    output_columns,
+    reconcile,
+    reviewed_loans,
+)
 from loanrecon.plans.reviews import consolidate_reviews, review_donors
-from loanrecon.schemas import INPUT_SCHEMAS, PORTFOLIO, PORTFOLIO_COLUMNS, REVIEWS
+from loanrecon.schemas import INPUT_SCHEMAS, MONEY, PORTFOLIO, PORTFOLIO_COLUMNS, REVIEWS
 from loanrecon.sources.readers import LoanTables
 from loanrecon.sources.store import PartitionedTable, ensure_checkpoint_dir, materialize, table_name
 
 REVIEWS_BY_DATE = StructType(list(REVIEWS.fields) + [StructField("date_key", PORTFOLIO["date_key"].dataType)])
-REPORTS = StructType(list(PORTFOLIO.fields) + [StructField("report", StringType())])
 BACKFILLED = {"fico_curr": "fico_curr", "orig_fico": "orig_fico", "orig_ltv": "orig_ltv"}
 
 
-def portfolio_table(tables: LoanTables, store_dir: str, name: str = "portfolio") -> PartitionedTable:
+def portfolio_schema(cfg: ReconConfig = DEFAULT_CONFIG) -> StructType:
+    """Stored portfolio columns: the twelve, plus the original balance when the option is on."""
+    fields = list(PORTFOLIO.fields)
+    if cfg.with_orig_balance:
+        at = [f.name for f in fields].index("balance_sheet_category") + 1
+        fields.insert(at, StructField("orig_balance", MONEY))
+    return StructType(fields)
+
+
+def portfolio_table(
+    tables: LoanTables, store_dir: str, name: str = "portfolio", cfg: ReconConfig = DEFAULT_CONFIG
+) -> PartitionedTable:
+    """The store's portfolio table, partitioned by ``date_key`` (one shape per store)."""
     return PartitionedTable(
-        tables.spark, table_name(store_dir, name), f"{store_dir}/{name}", PORTFOLIO, ["date_key"]
+        tables.spark, table_name(store_dir, name), f"{store_dir}/{name}", portfolio_schema(cfg), ["date_key"]
     )
 
 
@@ -66,12 +83,13 @@ def month_end_reconciliation(tables: LoanTables, store_dir: str, cfg: ReconConfi
 
     stored_reviews = store_reviews(tables, store_dir, cfg)
 
-    portfolio_t = portfolio_table(tables, store_dir)
+    portfolio_t = portfolio_table(tables, store_dir, cfg=cfg)
     portfolio_t.overwrite_partition(reconcile(tables, cfg, reviews=stored_reviews), {"date_key": d})
     stored = portfolio_t.read().where(F.col("date_key") == d)
 
+    reports_schema = StructType(list(portfolio_schema(cfg).fields) + [StructField("report", StringType())])
     reports_t = PartitionedTable(
-        spark, table_name(store_dir, "reports"), f"{store_dir}/reports", REPORTS, ["date_key", "report"]
+        spark, table_name(store_dir, "reports"), f"{store_dir}/reports", reports_schema, ["date_key", "report"]
     )
     for source in cfg.sources:
         rows = reviewed_loans(stored, source).withColumn("report", F.lit(source))
@@ -91,7 +109,7 @@ def rerun_overwrite(
     rows leaves its month-end empty; other month-ends stay untouched.
     """
     reviews = store_reviews(tables, store_dir, cfg)
-    table = portfolio_table(tables, store_dir)
+    table = portfolio_table(tables, store_dir, cfg=cfg)
     for d in runs:
         table.overwrite_partition(reconcile(tables, cfg.for_date(d), reviews=reviews), {"date_key": d})
     return table.read()
@@ -105,7 +123,7 @@ def reconcile_all_month_ends(tables: LoanTables, store_dir: str, cfg: ReconConfi
     replaces its stored partition.
     """
     reviews = store_reviews(tables, store_dir, cfg)
-    table = portfolio_table(tables, store_dir)
+    table = portfolio_table(tables, store_dir, cfg=cfg)
     table.overwrite_partitions(reconcile(tables, cfg, reviews=reviews, all_dates=True))
     return table.read()
 
@@ -143,7 +161,7 @@ def merge_review_backfill(tables: LoanTables, store_dir: str, cfg: ReconConfig =
     """
     d = cfg.date_key
     reviews = store_reviews(tables, store_dir, cfg)
-    table = portfolio_table(tables, store_dir, "portfolio_enriched")
+    table = portfolio_table(tables, store_dir, "portfolio_enriched", cfg)
     table.overwrite_partition(enrich_portfolio(tables, cfg, reviews=reviews), {"date_key": d})
     merge_backfill(table, reviews, cfg)
     return table.read().where(F.col("date_key") == d)
@@ -164,9 +182,10 @@ def split_reports(tables: LoanTables, store_dir: str, cfg: ReconConfig = DEFAULT
     The reviewed rows are written once, partitioned by report, so each
     report is its own stored result (``<store_dir>/reports/report=AFS`` ...).
     """
+    columns = output_columns(cfg)
     rows = reviewed_loans(reconcile(tables, cfg)).withColumn("report", match_key("src_type_cd"))
-    stored = materialize(rows.select(*PORTFOLIO_COLUMNS, "report"), f"{store_dir}/reports", ["report"])
-    return stored.select("report", *PORTFOLIO_COLUMNS)
+    stored = materialize(rows.select(*columns, "report"), f"{store_dir}/reports", ["report"])
+    return stored.select("report", *columns)
 
 
 def order_portfolio(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -119,3 +119,15 @@ def test_all_month_ends_equal_one_run_per_month_end(spark, scratch):
     )
     assert rows(stored) == rows(per_month)
     assert os.path.isdir(f"{scratch}/store/portfolio/date_key=20171130")
+
+
+def test_stored_job_keeps_the_optional_balance_column(spark, scratch):
+    from dataclasses import replace
+
+    tables = golden_tables(spark)
+    cfg = replace(DEFAULT_CONFIG, with_orig_balance=True)
+    stored = jobs.month_end_reconciliation(tables, f"{scratch}/store", cfg)
+    expected = portfolio.reconcile(tables, cfg)
+    assert stored.columns == expected.columns
+    assert "orig_balance" in stored.columns
+    assert rows(stored) == rows(expected)
