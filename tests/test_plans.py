@@ -119,3 +119,36 @@ def test_no_query_plans_a_nested_loop_or_python(spark, data_root):
         plan = plan_text(getattr(queries, name)(spark, folder))
         for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (name, bad)
+
+
+def test_group_of_copies_is_split_in_the_row_join(spark):
+    """One ledger row loaded thousands of times: the row join's partition for
+    that loan identity is split by AQE, and every copy keeps its fan-out."""
+    import golden
+    from loanrecon.plans import portfolio
+
+    # Invented rows: the A12 row double-loaded 3,000 times.
+    copies = [golden.LEDGER[-1]] * 3000
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = portfolio.reconcile(golden.golden_tables(spark, {"ledger": golden.LEDGER + copies}))
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # A12 matches two origination rows, so each copy gives two rows.
+    assert sum(1 for r in rows if r.acct_nbr == "A12") == 2 * (len(copies) + 1)
+    assert any("SortMergeJoin(skew=true)" in line for line in plan.split("\n"))
