@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loanrecon.config import DEFAULT_CONFIG, ReconConfig
 from loanrecon.functions.text import match_key, match_key_sql
 from loanrecon.operators.backfill import backfill_nulls
-from loanrecon.operators.ranking import SortKey, sort_rank
+from loanrecon.operators.ranking import SortKey, collapse_copies, ordered_copies, sort_rank
 from loanrecon.plans.portfolio import (
     enrich_portfolio,
     loan_review_key_sql,
@@ -25,7 +25,7 @@ from loanrecon.plans.portfolio import (
     reviewed_loans,
 )
 from loanrecon.plans.reviews import consolidate_reviews, review_donors
-from loanrecon.schemas import INPUT_SCHEMAS, MONEY, PORTFOLIO, PORTFOLIO_COLUMNS, REVIEWS
+from loanrecon.schemas import INPUT_SCHEMAS, MONEY, PORTFOLIO, REVIEWS
 from loanrecon.sources.readers import LoanTables
 from loanrecon.sources.store import PartitionedTable, ensure_checkpoint_dir, materialize, table_name
 
@@ -189,11 +189,19 @@ def split_reports(tables: LoanTables, store_dir: str, cfg: ReconConfig = DEFAULT
 
 
 def order_portfolio(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The reconciled portfolio ranked and ordered by source, category and LTV (descending)."""
+    """The reconciled portfolio ranked and ordered by source, category and LTV (descending).
+
+    Exact copies (a double-loaded ledger row, or a lookup row held twice)
+    are collapsed into one counted row first, ranked with their counts as
+    weights, and expanded again after the sort in bounded chunks, so neither
+    the rank joins nor the global sort put a large group of copies in one
+    task.
+    """
     keys = [
         SortKey(match_key_sql("src_type_cd"), ascending=True, nulls_first=True),
         SortKey(match_key_sql("balance_sheet_category"), ascending=True, nulls_first=True),
         SortKey("orig_ltv", ascending=False, nulls_first=False),
     ]
-    ranked = sort_rank(reconcile(tables, cfg), keys, "sort_rank")
-    return ranked.orderBy("sort_rank", F.xxhash64(*PORTFOLIO_COLUMNS))
+    collapsed = collapse_copies(reconcile(tables, cfg), "__copies")
+    ranked = sort_rank(collapsed, keys, "sort_rank", weight="__copies")
+    return ordered_copies(ranked, "sort_rank", "__copies")

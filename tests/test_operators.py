@@ -4,7 +4,9 @@ from collections import Counter
 from decimal import Decimal as D
 
 from loanrecon.operators.backfill import backfill_nulls, first_per_key
-from loanrecon.operators.ranking import SortKey, sort_rank
+from pyspark.sql import functions as F
+
+from loanrecon.operators.ranking import SortKey, collapse_copies, ordered_copies, sort_rank
 from loanrecon.operators.setops import distinct_by_match_form, union_distinct
 
 
@@ -24,6 +26,43 @@ def test_sort_rank_equals_brute_force_rank(spark):
     assert got == want
 
 
+def test_weighted_rank_of_collapsed_copies_equals_rank_of_rows(spark):
+    rows = [("a", 1), ("a", 1), ("a", 1), (None, 2), ("b", None), ("b", None), ("a", 3)]
+    df = spark.createDataFrame(rows, "s string, v int")
+    keys = [SortKey("s"), SortKey("v", ascending=False, nulls_first=False)]
+    want = Counter(tuple(r) for r in sort_rank(df, keys).collect())
+    collapsed = sort_rank(collapse_copies(df, "n"), keys, weight="n")
+    got = Counter()
+    for r in collapsed.collect():
+        got[(r.s, r.v, r.sort_rank)] += r.n
+    assert got == want
+
+
+def test_ordered_copies_keeps_every_copy_in_rank_order(spark):
+    # One row copied 1000 times, next to a few distinct rows and NULLs.
+    rows = [("hot", 5)] * 1000 + [("x", 1), ("x", 1), (None, 2), ("y", None)]
+    df = spark.createDataFrame(rows, "s string, v int").repartition(4)
+    keys = [SortKey("s"), SortKey("v")]
+    ranked = sort_rank(collapse_copies(df, "n"), keys, weight="n")
+    out = ordered_copies(ranked, "sort_rank", "n", chunk_rows=100)
+    got = out.collect()
+    assert Counter((r.s, r.v) for r in got) == Counter(rows)
+    ranks = [r.sort_rank for r in got]
+    assert ranks == sorted(ranks)
+    assert out.columns == ["s", "v", "sort_rank"]
+    # The copies are cut into ten chunks, which the range sort spreads out
+    # (partition coalescing is off so that tiny ranges stay apart).
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        per_task = out.where("s = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < 1000
+
+
 def test_first_per_key_picks_smallest_with_nulls_last(spark):
     rows = [("k1", None, 5), ("k1", D(2), None), ("k1", D(2), 7), ("k2", None, None), (None, D(1), 1)]
     df = spark.createDataFrame(rows, "k string, a decimal(9,4), b int")
