@@ -8,7 +8,7 @@ large share of the ledger is reduced before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrecon.config import (
@@ -441,3 +441,84 @@ def credit_profile(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> Dat
         F.count("acct_nbr").alias("accounts"),
         F.sum("__reviewed").cast("bigint").alias("reviewed_rows"),
     )
+
+
+def month_index_sql(date_key: str) -> str:
+    """SQL for the calendar month number (year * 12 + month) of a yyyymmdd key."""
+    return f"(({date_key} DIV 10000) * 12 + ({date_key} DIV 100) % 100)"
+
+
+def snapshot_pairs(ledger: DataFrame) -> DataFrame:
+    """Each month-end snapshot of the ledger with the snapshot of the month before (NULL if none).
+
+    Built from the distinct snapshot dates, a table with one row per
+    month-end; the join is an equi-join on the month number.
+    """
+    snapshots = ledger.select("date_key").distinct()
+    before = snapshots.selectExpr("date_key AS previous_date_key")
+    cond = F.expr(f"{month_index_sql('previous_date_key')} = {month_index_sql('date_key')} - 1")
+    return snapshots.join(before, cond, "left")
+
+
+def month_end_movement(
+    tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG, portfolio: DataFrame | None = None
+) -> DataFrame:
+    """Accounts entering and leaving the reviewed population between consecutive month-ends.
+
+    Per source and month-end: accounts with a reviewed row (``included =
+    'Y'``), how many of them were not reviewed at the snapshot of the month
+    before (``entered``; at the first snapshot, or after a missing month,
+    every reviewed account has entered), how many were reviewed at both
+    (``stayed``), and how many were reviewed the month before but not now
+    (``exited``), of which ``exited_still_open`` are still open loans, so the
+    review sample lost them rather than the books. ``portfolio`` is the
+    reconciled portfolio of every month-end (computed when not given).
+
+    Each reviewed account is emitted twice, at its month-end and carried to
+    the next one; both copies and the open accounts are reduced per
+    (source, account, month-end) with partial aggregates, so the movement
+    costs two aggregations over the reviewed rows and no per-account window.
+    """
+    if portfolio is None:
+        portfolio = reconcile(tables, cfg, all_dates=True)
+    source = f"{match_key_sql('src_type_cd')} AS source"
+    reviewed = portfolio.where("included = 'Y'").selectExpr(source, "acct_nbr", "date_key").distinct()
+    pairs = snapshot_pairs(tables.ledger)
+    following = pairs.where("previous_date_key IS NOT NULL").selectExpr(
+        "previous_date_key AS __from", "date_key AS __to"
+    )
+    now = reviewed.selectExpr("*", "1 AS __now", "0 AS __before", "0 AS __open")
+    carried = reviewed.join(following, F.col("date_key") == F.col("__from")).selectExpr(
+        "source", "acct_nbr", "__to AS date_key", "0 AS __now", "1 AS __before", "0 AS __open"
+    )
+    still_open = open_loans(tables.ledger, cfg, all_dates=True).selectExpr(
+        source, "acct_nbr", "date_key", "0 AS __now", "0 AS __before", "1 AS __open"
+    )
+    flags = (
+        now.unionByName(carried)
+        .unionByName(still_open)
+        .groupBy("source", "acct_nbr", "date_key")
+        .agg(*[F.max(c).alias(c) for c in ("__now", "__before", "__open")])
+        .where("__now = 1 OR __before = 1")
+    )
+
+    def count_where(cond: str) -> Column:
+        return F.count(F.when(F.expr(cond), F.lit(1)))
+
+    counts = flags.groupBy("source", "date_key").agg(
+        count_where("__now = 1").alias("reviewed_accounts"),
+        count_where("__now = 1 AND __before = 0").alias("entered"),
+        count_where("__now = 1 AND __before = 1").alias("stayed"),
+        count_where("__now = 0 AND __before = 1").alias("exited"),
+        count_where("__now = 0 AND __before = 1 AND __open = 1").alias("exited_still_open"),
+    )
+    return counts.join(pairs, "date_key", "left").select(
+        "source",
+        "date_key",
+        "previous_date_key",
+        "reviewed_accounts",
+        "entered",
+        "stayed",
+        "exited",
+        "exited_still_open",
+    )

@@ -208,3 +208,41 @@ SELECT {m('src_type_cd')} AS source,
        CAST(sum(CASE WHEN included = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS reviewed_rows
 FROM reconciled GROUP BY 1, 2, 3
 """
+
+_MONTH = "((date_key // 10000) * 12 + (date_key // 100) % 100)"
+
+MONTH_END_MOVEMENT_SQL = portfolio_ctes(None) + f""",
+rev AS (SELECT DISTINCT {m('src_type_cd')} AS source, acct_nbr, date_key FROM reconciled WHERE included = 'Y'),
+opn AS (SELECT DISTINCT {m('src_type_cd')} AS source, acct_nbr, date_key FROM open_loans),
+snap AS (SELECT DISTINCT date_key, {_MONTH} AS month FROM ledger),
+pairs AS (
+  SELECT s.date_key, p.date_key AS previous_date_key FROM snap s LEFT JOIN snap p ON p.month = s.month - 1
+),
+cur AS (
+  SELECT r.source, r.date_key,
+         EXISTS (SELECT 1 FROM pairs pp JOIN rev q ON q.date_key = pp.previous_date_key
+                 WHERE pp.date_key = r.date_key AND q.source = r.source AND q.acct_nbr = r.acct_nbr) AS was
+  FROM rev r
+),
+gone AS (
+  SELECT q.source, pp.date_key,
+         EXISTS (SELECT 1 FROM opn o
+                 WHERE o.source = q.source AND o.acct_nbr = q.acct_nbr AND o.date_key = pp.date_key) AS still_open
+  FROM rev q JOIN pairs pp ON q.date_key = pp.previous_date_key
+  WHERE NOT EXISTS (SELECT 1 FROM rev r
+                    WHERE r.source = q.source AND r.acct_nbr = q.acct_nbr AND r.date_key = pp.date_key)
+),
+counts AS (
+  SELECT source, date_key, count(*) AS reviewed_accounts, count(*) FILTER (WHERE NOT was) AS entered,
+         count(*) FILTER (WHERE was) AS stayed, 0 AS exited, 0 AS exited_still_open
+  FROM cur GROUP BY 1, 2
+  UNION ALL
+  SELECT source, date_key, 0, 0, 0, count(*), count(*) FILTER (WHERE still_open) FROM gone GROUP BY 1, 2
+)
+SELECT c.source, c.date_key, p.previous_date_key,
+       CAST(sum(reviewed_accounts) AS BIGINT) AS reviewed_accounts, CAST(sum(entered) AS BIGINT) AS entered,
+       CAST(sum(stayed) AS BIGINT) AS stayed, CAST(sum(exited) AS BIGINT) AS exited,
+       CAST(sum(exited_still_open) AS BIGINT) AS exited_still_open
+FROM counts c LEFT JOIN pairs p ON p.date_key = c.date_key
+GROUP BY 1, 2, 3
+"""

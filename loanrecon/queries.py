@@ -277,5 +277,9 @@ def attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.attribute_changes(load_tables(spark, tables_dir), CFG)
 
 
+def month_end_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dg.month_end_movement(load_tables(spark, tables_dir), CFG)
+
+
 def credit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.credit_profile(load_tables(spark, tables_dir), CFG)

@@ -109,6 +109,7 @@ LAZY_QUERIES = [
     "review_conflicts", "cross_source_reviews", "key_collisions", "lookup_fanout", "ledger_duplicates",
     "ledger_restatements", "attribute_gaps", "review_discrepancies", "report_summary", "lookup_coverage",
     "placeholder_loans", "review_status_classes", "review_coverage_by_category", "attribute_changes",
+    "month_end_movement",
     "credit_profile",
 ]
 
