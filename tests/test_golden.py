@@ -67,3 +67,64 @@ def test_cross_source_review_is_kept_under_the_loan_source(spark):
 def test_lookup_fanout_multiplies_rows(spark):
     p = portfolio.reconcile(golden_tables(spark))
     assert p.where(F.col("acct_nbr") == "A12").count() == 2
+
+
+def test_month_end_movement_equals_brute_force_over_snapshots(spark):
+    from golden import CRE, MF, SF, _ledger
+    from loanrecon.config import DEFAULT_CONFIG
+    from loanrecon.plans import diagnostics
+
+    nov, dec, feb = 20171130, 20171231, 20180228  # January is missing
+    ledger = [
+        _ledger("A01", "AFS", "01-10000001", CRE, 700, 1, date_key=nov),
+        _ledger("A01", "AFS", "01-10000001", CRE, 700, 1, date_key=dec),
+        _ledger("A01", "AFS", "01-10000001", CRE, 700, 1, date_key=dec),  # loaded twice
+        _ledger("A01", "afs ", "01-10000001", CRE, 700, 1, date_key=feb),
+        _ledger("A02", "AFS", "01-10000002", MF, None, 1, date_key=nov),
+        _ledger("A02", "AFS", "01-10000002", MF, None, 1, date_key=dec, status="CLOSED"),
+        _ledger("A07", "ML", "01-10000007", SF, None, 1, date_key=nov),
+        _ledger("A07", "ML", "01-99999997", SF, None, 1, date_key=dec),  # renumbered, no review
+        _ledger("A04", "ML", "01-10000004", SF, 720, 1, date_key=nov),
+        _ledger("A04", "ML", "01-10000004", SF, 720, 1, date_key=dec),
+        _ledger("A12", "ML", "01-10000012", SF, 770, 1, date_key=dec, status="Open "),
+        _ledger("A05", "IL", "02-10000005", SF, 730, 2, date_key=feb),
+        _ledger("A11", "OTH", "01-10000011", SF, 760, 1, date_key=nov),
+    ]
+    tables = golden_tables(spark, {"ledger": ledger})
+    got = {
+        (r.source, r.date_key): tuple(r)[2:]
+        for r in diagnostics.month_end_movement(tables, DEFAULT_CONFIG).collect()
+    }
+
+    # Brute force: sets of (source, account, month-end) and month numbers.
+    reconciled = portfolio.reconcile(tables, DEFAULT_CONFIG, all_dates=True)
+    reviewed = {
+        (r.s, r.acct_nbr, r.date_key)
+        for r in reconciled.where("included = 'Y'").selectExpr("upper(rtrim(src_type_cd)) AS s", "*").collect()
+    }
+    open_now = {
+        (r.s, r.acct_nbr, r.date_key)
+        for r in portfolio.open_loans(tables.ledger, DEFAULT_CONFIG, all_dates=True)
+        .selectExpr("upper(rtrim(src_type_cd)) AS s", "*")
+        .collect()
+    }
+    dates = sorted({row[0] for row in ledger})
+    month = {d: (d // 10000) * 12 + (d // 100) % 100 for d in dates}
+    previous = {d: next((p for p in dates if month[p] == month[d] - 1), None) for d in dates}
+    want = {}
+    for source in {s for s, _, _ in reviewed}:
+        for d in dates:
+            now = {a for s, a, x in reviewed if s == source and x == d}
+            before = {a for s, a, x in reviewed if s == source and x == previous[d]}
+            if not now and not before:
+                continue
+            gone = before - now
+            still_open = {a for a in gone if (source, a, d) in open_now}
+            want[(source, d)] = (
+                previous[d], len(now), len(now - before), len(now & before), len(gone), len(still_open)
+            )
+    assert got == want
+    # The cases this month-end set is built to cover.
+    assert want[("AFS", feb)][0] is None
+    assert want[("AFS", dec)][4] >= 1
+    assert want[("ML", dec)][5] >= 1
