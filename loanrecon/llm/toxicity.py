@@ -6,11 +6,10 @@ characters that are not letters are only ever skipped, so ``mo-r.on`` stays
 close to ``moron`` and an unseen ending leaves a word close to its stem.
 
 Training looks at the sentences of labelled texts. A sentence is as toxic as
-its worst word, so the label rests on the words that labelled texts of one kind
-hold far more often than chance allows. Nyström landmarks, words drawn from
-both kinds, turn the kernel into a short feature vector, and a linear machine
-is fitted on that. Since the kernel is a sum over triples, the fitted machine
-folds into one weight per triple: scoring a word needs no landmark any more.
+its worst word, so the label rests on the words that toxic sentences hold in
+more surroundings than chance allows; against them stand the clean words most
+like them. Nyström landmarks, words drawn from both kinds, turn the kernel into
+a short feature vector, and a linear machine is fitted on that.
 """
 
 from __future__ import annotations
@@ -32,6 +31,10 @@ from loanrecon.llm.shared import cut
 ALPHABET = 32
 #: Weight of a triple for each character skipped inside it.
 GAP = 0.6
+#: The kernel is this power of the normalised sum over shared triples, so that only close words count.
+POWER = 3
+#: Words whose normalised sum stays below this for every toxic landmark count as unlike all of them.
+NEAR = 0.5
 #: Longer words are compared in overlapping windows of this many characters.
 WINDOW = 20
 #: Words known to a Python worker before it forgets them all.
@@ -41,23 +44,36 @@ SPELLED_OUT = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine: weight of each letter triple, and the offset."""
+    """A fitted machine: triple weights of each landmark, the landmarks' coefficients, and the offset."""
 
-    weights: np.ndarray
+    landmarks: np.ndarray
+    bounds: list[np.ndarray]
+    coefficients: np.ndarray
     offset: float
 
     def margins(self, words: list[str]) -> np.ndarray:
-        """Signed distance of each word from the boundary; positive is toxic."""
+        """Signed distance of each word from the boundary, -1 at least; positive is toxic."""
         owner, pieces = _windows(words)
         out = np.full(len(words), -1.0)
-        for rows, triples, scale in _triples(pieces):
-            values = self.weights[triples] @ scale[0] / scale[1] + self.offset
-            np.maximum.at(out, owner[rows], values)
+        for rows, kernel in _near(pieces, self.landmarks, self.bounds):
+            np.maximum.at(out, owner[rows], kernel @ self.coefficients + self.offset)
         return out
 
 
+#: The model of labels that show no toxic words.
+NOTHING_TOXIC = ToxicityModel(np.zeros((ALPHABET**3, 1), np.float32), [np.zeros((ALPHABET**3, 1), np.float32)], np.zeros(1), -1.0)
+
+
+def _bare(word: str) -> Column:
+    return F.btrim(F.col(word), F.lit(".,;:!?\"'()[]*-"))
+
+
+def _usable() -> Column:
+    return F.length("word").between(3, WINDOW)
+
+
 def fit_toxicity(
-    labelled: DataFrame, max_words: int = 8000, landmarks: int = 96, stem: int = 4, penalty: float = 10.0
+    labelled: DataFrame, max_words: int = 8000, landmarks: int = 200, stem: int = 4, penalty: float = 10.0
 ) -> ToxicityModel:
     """Fit the machine on ``text`` and ``toxic`` (0 or 1) of ``labelled``.
 
@@ -67,63 +83,85 @@ def fit_toxicity(
     model finds no text toxic.
     """
     texts = labelled.where("toxic is not null and text is not null")
-    sentence = F.explode(F.split(F.lower("text"), r"[.!?]\s|\n"))
-    words = (
-        texts.select("toxic", sentence.alias("sentence"))
-        .select("toxic", F.explode(F.array_distinct(F.split("sentence", r"\s+"))).alias("word"))
-        .select("toxic", F.regexp_replace("word", r"^[^\p{L}]+|[^\p{L}]+$", "").alias("word"))
-        .where(F.length("word").between(3, WINDOW))
+    # A toxic text has clean words too, and copies repeat them. So a word's evidence is the
+    # number of different words it follows in toxic sentences, which copies do not raise.
+    sentences = texts.where("toxic = 1").select(F.explode(F.split(F.lower("text"), r"[.!?]\s|\n")).alias("sentence"))
+    words = sentences.select(F.split("sentence", " ").alias("words"))
+    paired = words.withColumn("before", F.concat(F.array(F.lit("")), "words"))
+    follows = paired.select(F.explode(F.arrays_zip("words", "before")).alias("w"))
+    found = follows.select(_bare("w.words").alias("word"), F.col("w.before").alias("before")).where(_usable()).distinct()
+    toxic_words = found.groupBy("word").agg(F.count(F.lit(1)).alias("toxic"))
+    clean_words = (
+        texts.where("toxic = 0")
+        .select(F.explode(F.split(F.lower("text"), "[ \n]")).alias("word"))
+        .select(_bare("word").alias("word"))
+        .where(_usable())
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("clean"))
     )
-    counted = cut(
-        words.groupBy("word").agg(
-            F.sum(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("toxic"),
-            F.sum(F.when(F.col("toxic") == 1, 0).otherwise(1)).alias("clean"),
-        )
-    )
-    toxic, clean, kinds = counted.agg(F.sum("toxic"), F.sum("clean"), F.count("word")).first()
-    if not toxic or not clean:
-        return ToxicityModel(np.zeros(ALPHABET**3, np.float32), -1.0)
-    # So many toxic sentences in a row are beyond chance for any of the words.
-    needed = math.log(20 * kinds) / -math.log(toxic / (toxic + clean))
+    counted = cut(toxic_words.join(clean_words, "word", "full").na.fill(0))
+    kinds = counted.count()
+    rates = texts.agg(F.avg(F.col("toxic").cast("double")).alias("rate")).first()
+    if not rates["rate"] or rates["rate"] == 1:
+        return NOTHING_TOXIC
+    # So many toxic sentences and no clean one are beyond chance for any of the words.
+    needed = math.log(20 * kinds) / -math.log(rates["rate"])
     stems = counted.groupBy(F.substring("word", 1, stem).alias("stem")).agg(
         F.sum("toxic").alias("stem_toxic"), F.sum("clean").alias("stem_clean")
-    ).where((F.col("stem_clean") == 0) & (F.col("stem_toxic") >= needed))
+    ).where((F.col("stem_clean") == 0) & (F.col("stem_toxic") >= 2 * needed))
     by_stem = counted.join(stems, F.substring("word", 1, stem) == F.col("stem"))
     by_word = counted.where((F.col("clean") == 0) & (F.col("toxic") >= needed))
     bad = (
         by_stem.select("word", "toxic").union(by_word.select("word", "toxic")).distinct()
         .orderBy(F.desc("toxic"), "word").limit(max_words).collect()
     )
-    good = counted.where("clean > 0").orderBy(F.xxhash64("word")).limit(max_words).collect()
-    common = counted.where("clean > 0").orderBy(F.desc("clean"), "word").limit(max_words // 4).collect()
     if not bad:
-        return ToxicityModel(np.zeros(ALPHABET**3, np.float32), -1.0)
-    return fit_words([r["word"] for r in bad], sorted({r["word"] for r in good + common}), landmarks, penalty)
+        return NOTHING_TOXIC
+    toxic_words = [r["word"] for r in bad]
+    table = _features(sorted(toxic_words[: landmarks * 3 // 4]))
+    bounds = _bounds(table)
+
+    @F.arrow_udf("double")
+    def likeness(words: pa.Array) -> pa.Array:
+        out = np.zeros(len(words))
+        for rows, kernel in _near(words.to_pylist(), table, bounds):
+            out[rows] = kernel.max(1)
+        return pa.array(out)
+
+    # Clean words that look like toxic ones teach the most; all clean words are searched for them.
+    alike = counted.where("clean > 0").select("word", likeness("word").alias("alike"))
+    good = alike.orderBy(F.desc("alike"), "word").limit(max_words)
+    return fit_words(toxic_words, [r["word"] for r in good.collect()], landmarks, penalty)
 
 
 def fit_words(bad: list[str], good: list[str], landmarks: int, penalty: float) -> ToxicityModel:
     """The machine that parts two lists of words, most telling words first."""
-    centres = bad[: landmarks * 3 // 4]
-    centres += good[:: max(1, len(good) // (landmarks - len(centres)))][: landmarks - len(centres)]
+    centres = sorted(bad[: landmarks * 3 // 4])
+    bounds = _bounds(_features(centres))
+    centres += good[: landmarks // 4]
     table = _features(centres)
-    kernel = lambda words: _against(words, table)
+
+    def kernel(words: list[str]) -> np.ndarray:
+        out = np.zeros((len(words), len(centres)))
+        for rows, values in _near(words, table, bounds):
+            out[rows] = values
+        return out
+
     values, vectors = np.linalg.eigh(kernel(centres) + 1e-3 * np.eye(len(centres)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
     x = np.vstack([kernel(bad), kernel(good)]) @ whiten
     y = np.r_[np.ones(len(bad)), -np.ones(len(good))]
-    cost = np.where(y > 0, len(y) / len(bad), len(y) / len(good)) * penalty / 2
-    x1 = np.c_[x, np.ones(len(x))]
-    ridge = np.eye(x1.shape[1])
-    ridge[-1, -1] = 1e-6
-    w = np.zeros(x1.shape[1])
+    cost = np.where(y > 0, len(y) / len(bad), len(y) / max(1, len(good))) * penalty / 2
+    ridge = np.eye(len(centres))
+    w, offset = np.zeros(len(centres)), -1.0  # a word unlike all landmarks lies at -1
     for _ in range(50):  # Newton steps on the squared hinge loss; they end when the support set is stable
-        support = y * (x1 @ w) < 1
-        s, c = x1[support], cost[support]
-        new = np.linalg.solve(ridge + (s * c[:, None]).T @ s, (s * c[:, None]).T @ y[support])
+        support = y * (x @ w + offset) < 1
+        s, c = x[support], cost[support]
+        new = np.linalg.solve(ridge + (s * c[:, None]).T @ s, (s * c[:, None]).T @ (y[support] - offset))
         if np.allclose(new, w, atol=1e-9):
             break
         w = new
-    return ToxicityModel((table @ (whiten @ w[:-1])).astype(np.float32), float(w[-1]))
+    return ToxicityModel(table, bounds, whiten @ w, offset)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -171,12 +209,10 @@ def _windows(words: list[str]) -> tuple[np.ndarray, list[str]]:
 
 
 @lru_cache(maxsize=None)
-def _places(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of all triples in a word, their weights, and the gap weights between two positions."""
+def _places(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all triples in a word, and their weights."""
     at = np.array(list(combinations(range(length), 3)), int).reshape(-1, 3)
-    weight = GAP ** (at[:, 2] - at[:, 0] - 2.0)
-    back = np.subtract.outer(np.arange(length), np.arange(length)) - 1
-    return at, weight, np.where(back >= 0, GAP ** np.maximum(back, 0.0), 0.0)
+    return at, (GAP ** (at[:, 2] - at[:, 0] - 2.0)).astype(np.float32)
 
 
 def _triples(words: list[str], block: int = 2_000_000):
@@ -184,29 +220,25 @@ def _triples(words: list[str], block: int = 2_000_000):
     lengths = np.fromiter(map(len, words), int, len(words))
     points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     starts = np.cumsum(lengths) - lengths
-    letter = np.zeros(len(points), np.int64)
+    letter = np.zeros(len(points), np.int32)
     plain = (points >= 97) & (points <= 122)
     letter[plain] = points[plain] - 96
     other = points >= 0xAA
     letter[other] = 27 + points[other] % 5
     for length in np.unique(lengths[lengths >= 3]):
-        at, weight, gaps = _places(int(length))
+        at, weight = _places(int(length))
         rows = np.flatnonzero(lengths == length)
         for part in np.array_split(rows, max(1, len(rows) * len(at) // block)):
             codes = letter[starts[part][:, None] + np.arange(length)]
-            same = ((codes[:, :, None] == codes[:, None, :]) & (codes[:, :, None] > 0)).astype(np.float64)
-            level = same
-            for _ in range(2):
-                level = same * ((level @ gaps.T).swapaxes(1, 2) @ gaps.T).swapaxes(1, 2)
-            norm = np.sqrt(level.sum((1, 2)))
             a, b, c = (codes[:, at[:, k]] for k in range(3))
-            codes3 = np.where((a > 0) & (b > 0) & (c > 0), (a * ALPHABET + b) * ALPHABET + c, 0)
-            yield part, codes3, (weight, np.maximum(norm, 1e-9))
+            letters = (a > 0) & (b > 0) & (c > 0)
+            norm = np.sqrt(letters @ weight**2)
+            yield part, np.where(letters, (a * ALPHABET + b) * ALPHABET + c, 0), (weight, np.maximum(norm, 1e-9))
 
 
 def _features(words: list[str]) -> np.ndarray:
     """Normalised triple weights of each word, one column a word."""
-    table = np.zeros((ALPHABET**3, len(words)))
+    table = np.zeros((ALPHABET**3, len(words)), np.float32)
     for rows, triples, (weight, norm) in _triples(words):
         for row, codes, size in zip(rows, triples, norm):
             np.add.at(table[:, row], codes, weight / size)
@@ -214,9 +246,29 @@ def _features(words: list[str]) -> np.ndarray:
     return table
 
 
-def _against(words: list[str], table: np.ndarray) -> np.ndarray:
-    """Normalised kernel between words and the columns of a feature table."""
-    out = np.zeros((len(words), table.shape[1]))
-    for rows, triples, (weight, norm) in _triples(words, 100_000):
-        out[rows] = np.einsum("ntm,t->nm", table[triples], weight) / norm[:, None]
-    return out
+def _bounds(toxic: np.ndarray) -> list[np.ndarray]:
+    """Per triple the largest weight in all toxic landmarks, and in each group of neighbouring ones.
+
+    Summed over a word's triples these bound its kernel with any of them.
+    """
+    return [np.ascontiguousarray(np.maximum.reduceat(toxic, np.arange(0, toxic.shape[1], n), 1)) for n in (toxic.shape[1], 6)]
+
+
+def _near(words: list[str], table: np.ndarray, bounds: list[np.ndarray]):
+    """Rows of the words that come near a toxic landmark, and their kernel with all landmarks (columns of ``table``)."""
+    for rows, triples, (weight, norm) in _triples(words):
+        near = np.arange(len(rows))
+        for bound in bounds:
+            kept = [part[_sums(bound, triples[part], weight).max(1) >= NEAR * norm[part]] for part in _parts(near, weight, bound)]
+            near = np.concatenate(kept)
+        for part in _parts(near, weight, table):
+            if len(part):
+                yield rows[part], (_sums(table, triples[part], weight) / norm[part, None]) ** POWER
+
+
+def _parts(rows: np.ndarray, weight: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) * len(weight) * table.shape[1] // 4_000_000 + 1)
+
+
+def _sums(table: np.ndarray, triples: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return np.matmul(weight, table[triples])
