@@ -181,6 +181,9 @@ def lookup_fanout(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> Data
     ).selectExpr("*", f"{match_key_sql(loan_review_key_sql(cfg))} AS __rk")
     counts = lookup_match_counts(loans, tables)
     reviews = review_match_counts(consolidate_reviews(tables, cfg))
+    # Loans not yet boarded share one review key. Dealt out by another key first, the
+    # reviews are shuffled for the join itself, and only such joins are split when skewed.
+    reviews = reviews.repartition("__rk", "review_matches")
     j = groups.join(counts, "loan_nbr_fmt", "left").join(reviews, "__rk", "left")
     count_cols = [MATCH_COUNT[n] for n in ("origination", "loan_facts", "employee_loans", "collateral")]
     count_cols.append("review_matches")
@@ -205,6 +208,8 @@ def lookup_coverage(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> Da
             "loan_nbr_fmt",
             F.expr(f"{match_key_sql(loan_review_key_sql(cfg))} AS __rk"),
         )
+        .groupBy("source", "loan_nbr_fmt", "__rk")
+        .agg(F.count(F.lit(1)).alias("__rows"))
         .join(counts, "loan_nbr_fmt", "left")
         .join(reviews, "__rk", "left")
     )
@@ -226,12 +231,12 @@ def lookup_coverage(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> Da
         ]
     )
     stats = (
-        rows.select("source", F.inline(per_lookup))
+        rows.select("source", "__rows", F.inline(per_lookup))
         .groupBy("source", "lookup")
         .agg(
-            F.count(F.lit(1)).alias("open_rows"),
-            F.sum("__hit").cast("bigint").alias("matched_rows"),
-            F.sum("__null").cast("bigint").alias("null_key_rows"),
+            F.sum("__rows").alias("open_rows"),
+            F.sum(F.col("__hit") * F.col("__rows")).cast("bigint").alias("matched_rows"),
+            F.sum(F.col("__null") * F.col("__rows")).cast("bigint").alias("null_key_rows"),
         )
     )
     grid = tables.spark.createDataFrame(
@@ -328,13 +333,16 @@ def placeholder_loans(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) ->
 
     Such loans are not yet boarded onto a loan system, so no lookup can
     know them; the count and balance per month-end show what is left to
-    board before a close.
+    board before a close. A balance counts once for an account, however often
+    its row was loaded; a restated balance counts beside the one it restates.
     """
     loans = open_loans(tables.ledger, cfg, all_dates=True).where(
         f"{match_key_sql('loan_nbr_fmt')} = '{PLACEHOLDER_LOAN_NUMBER}'"
     )
-    per_account = loans.groupBy("date_key", match_key("src_type_cd").alias("source"), "acct_nbr").agg(
-        F.count(F.lit(1)).alias("__rows"), F.sum("orig_balance").alias("__balance")
+    source = match_key("src_type_cd").alias("source")
+    per_balance = loans.groupBy("date_key", source, "acct_nbr", "orig_balance").agg(F.count(F.lit(1)).alias("__rows"))
+    per_account = per_balance.groupBy("date_key", "source", "acct_nbr").agg(
+        F.sum("__rows").alias("__rows"), F.sum("orig_balance").alias("__balance")
     )
     return per_account.groupBy("date_key", "source").agg(
         F.sum("__rows").cast("bigint").alias("placeholder_rows"),
@@ -371,23 +379,25 @@ def review_coverage_by_category(tables: LoanTables, cfg: ReconConfig = DEFAULT_C
         f"{match_key_sql('src_type_cd')} AS source",
         f"{match_key_sql('balance_sheet_category')} AS category",
         f"{match_key_sql(loan_review_key_sql(cfg))} AS __rk",
-    )
+    ).groupBy("source", "category", "__rk").agg(F.count(F.lit(1)).alias("__rows"))
     flagged = loans.join(reviews, "__rk", "left").selectExpr(
-        "source", "category", "CAST(coalesce(review_matches, 0) > 0 AS INT) AS __hit"
+        "source", "category", "__rows", "if(review_matches > 0, __rows, 0) AS __hit"
     )
     return flagged.groupBy("source", "category").agg(
-        F.count(F.lit(1)).alias("open_rows"), F.sum("__hit").cast("bigint").alias("reviewed_rows")
+        F.sum("__rows").alias("open_rows"), F.sum("__hit").cast("bigint").alias("reviewed_rows")
     )
 
 
 def attribute_changes(
     tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG, portfolio: DataFrame | None = None
 ) -> DataFrame:
-    """Accounts whose reconciled original FICO or LTV takes more than one value over the month-ends.
+    """Accounts whose reconciled original FICO or LTV differs between month-ends.
 
     Original attributes of an originated loan should not move; a change
     points at restated lookups, key collisions or a review that overrode a
-    value in one month only. ``portfolio`` is the reconciled portfolio of
+    value in one month only. An account with several lookup rows has several
+    values in every month-end; it is reported only if the set of its values
+    changes. Month-ends without any value are passed over. ``portfolio`` is the reconciled portfolio of
     every month-end (computed when not given).
     """
     if portfolio is None:
@@ -395,10 +405,11 @@ def attribute_changes(
     keyed = portfolio.selectExpr(
         f"{match_key_sql('src_type_cd')} AS source", "acct_nbr", "date_key", "orig_fico", "orig_ltv"
     )
-    per_value = keyed.groupBy("source", "acct_nbr", "date_key", "orig_fico", "orig_ltv").agg(
-        F.count(F.lit(1)).alias("__n")
+    values = lambda column: F.nullif(F.array_sort(F.collect_set(column)).cast("string"), F.lit("[]"))
+    per_date = keyed.groupBy("source", "acct_nbr", "date_key").agg(
+        values("orig_fico").alias("orig_fico"), values("orig_ltv").alias("orig_ltv")
     )
-    per_account = per_value.groupBy("source", "acct_nbr").agg(
+    per_account = per_date.groupBy("source", "acct_nbr").agg(
         F.count_distinct("date_key").alias("month_ends"),
         F.count_distinct("orig_fico").alias("fico_values"),
         F.count_distinct("orig_ltv").alias("ltv_values"),

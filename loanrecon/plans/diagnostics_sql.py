@@ -163,9 +163,12 @@ FROM (VALUES ('AFS'), ('ML'), ('IL')) g(report)
 """
 
 PLACEHOLDER_LOANS_SQL = with_ctes(open_loans_cte(None)) + f"""
-SELECT date_key, {m('src_type_cd')} AS source, count(*) AS placeholder_rows,
+SELECT date_key, source, CAST(sum(n) AS BIGINT) AS placeholder_rows,
        count(DISTINCT acct_nbr) AS accounts, sum(orig_balance) AS balance
-FROM open_loans WHERE {m('loan_nbr_fmt')} = '00-00000000'
+FROM (
+  SELECT date_key, {m('src_type_cd')} AS source, acct_nbr, orig_balance, count(*) AS n
+  FROM open_loans WHERE {m('loan_nbr_fmt')} = '00-00000000' GROUP BY ALL
+)
 GROUP BY 1, 2
 """
 
@@ -191,10 +194,14 @@ FROM open_loans o GROUP BY 1, 2
 
 ATTRIBUTE_CHANGES_SQL = portfolio_ctes(None) + f"""
 SELECT * FROM (
-  SELECT {m('src_type_cd')} AS source, acct_nbr, count(DISTINCT date_key) AS month_ends,
-         count(DISTINCT orig_fico) AS fico_values, count(DISTINCT orig_ltv) AS ltv_values,
-         min(date_key) AS first_date_key, max(date_key) AS last_date_key
-  FROM reconciled GROUP BY 1, 2
+  SELECT source, acct_nbr, count(*) AS month_ends, count(DISTINCT ficos) AS fico_values,
+         count(DISTINCT ltvs) AS ltv_values, min(date_key) AS first_date_key, max(date_key) AS last_date_key
+  FROM (
+    SELECT {m('src_type_cd')} AS source, acct_nbr, date_key,
+           list(DISTINCT orig_fico ORDER BY orig_fico) FILTER (orig_fico IS NOT NULL) AS ficos,
+           list(DISTINCT orig_ltv ORDER BY orig_ltv) FILTER (orig_ltv IS NOT NULL) AS ltvs
+    FROM reconciled GROUP BY 1, 2, 3
+  ) GROUP BY 1, 2
 ) WHERE fico_values > 1 OR ltv_values > 1
 """
 

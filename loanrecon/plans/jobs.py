@@ -20,6 +20,7 @@ from loanrecon.operators.ranking import SortKey, collapse_copies, ordered_copies
 from loanrecon.plans.portfolio import (
     enrich_portfolio,
     loan_review_key_sql,
+    open_loans,
     output_columns,
     reconcile,
     reviewed_loans,
@@ -27,7 +28,7 @@ from loanrecon.plans.portfolio import (
 from loanrecon.plans.reviews import consolidate_reviews, review_donors
 from loanrecon.schemas import INPUT_SCHEMAS, MONEY, PORTFOLIO, REVIEWS
 from loanrecon.sources.readers import LoanTables
-from loanrecon.sources.store import PartitionedTable, ensure_checkpoint_dir, materialize, table_name
+from loanrecon.sources.store import PartitionedTable, ensure_checkpoint_dir, materialize, path_exists, table_name
 
 REVIEWS_BY_DATE = StructType(list(REVIEWS.fields) + [StructField("date_key", PORTFOLIO["date_key"].dataType)])
 BACKFILLED = {"fico_curr": "fico_curr", "orig_fico": "orig_fico", "orig_ltv": "orig_ltv"}
@@ -119,13 +120,20 @@ def reconcile_all_month_ends(tables: LoanTables, store_dir: str, cfg: ReconConfi
     """Reconcile every month-end of the ledger in one job and store it by ``date_key``.
 
     The lookups are joined to the distinct loan numbers of all month-ends
-    together (far fewer than ledger rows), and each rebuilt month-end
-    replaces its stored partition.
+    together (far fewer than ledger rows). Every month-end of the ledger
+    replaces its stored rows, also one that has no open loans any more.
+    Stored month-ends that the ledger does not hold are neither changed nor
+    returned.
     """
+    month_ends = lambda df: {r["date_key"] for r in df.select("date_key").distinct().collect()}
     reviews = store_reviews(tables, store_dir, cfg)
     table = portfolio_table(tables, store_dir, cfg=cfg)
+    in_ledger = month_ends(tables.ledger)
+    closed = in_ledger - month_ends(open_loans(tables.ledger, cfg, all_dates=True))
     table.overwrite_partitions(reconcile(tables, cfg, reviews=reviews, all_dates=True))
-    return table.read()
+    for d in closed & month_ends(table.read()):
+        table.overwrite_partition(tables.spark.createDataFrame([], table.schema), {"date_key": d})
+    return table.read().where(F.col("date_key").isin(sorted(in_ledger)))
 
 
 def materialize_roundtrip(tables: LoanTables, store_dir: str, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -181,10 +189,15 @@ def split_reports(tables: LoanTables, store_dir: str, cfg: ReconConfig = DEFAULT
 
     The reviewed rows are written once, partitioned by report, so each
     report is its own stored result (``<store_dir>/reports/report=AFS`` ...).
+    A source without reviewed loans has an empty one.
     """
     columns = output_columns(cfg)
     rows = reviewed_loans(reconcile(tables, cfg)).withColumn("report", match_key("src_type_cd"))
     stored = materialize(rows.select(*columns, "report"), f"{store_dir}/reports", ["report"])
+    for source in cfg.sources:
+        folder = f"{store_dir}/reports/report={source}"
+        if not path_exists(tables.spark, folder):
+            tables.spark.createDataFrame([], stored.select(*columns).schema).write.parquet(folder)
     return stored.select("report", *columns)
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -32,14 +33,15 @@ from loanrecon.schemas import INPUT_SCHEMAS, PORTFOLIO, PORTFOLIO_COLUMNS, REVIE
 from loanrecon.sources.readers import LoanTables, load_tables, table_paths
 from loanrecon.sources.store import (
     PartitionedTable,
-    ensure_checkpoint_dir,
     is_directory,
+    make_folder,
     new_run_folder,
     path_exists,
     table_name,
 )
 
 REVIEW_LOG = StructType(list(REVIEWS.fields) + [StructField("batch_id", LongType())])
+BUCKETED_LOG = StructType([*REVIEW_LOG.fields, StructField("bucket", IntegerType())])
 BUCKETED_PORTFOLIO = StructType(list(PORTFOLIO.fields) + [StructField("bucket", IntegerType())])
 
 
@@ -47,18 +49,19 @@ def review_streams(
     spark: SparkSession,
     locations: Mapping[str, str],
     cfg: ReconConfig = DEFAULT_CONFIG,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The three review lists as one conformed stream (declared schemas, list tags).
 
     A location is a folder that new Parquet files land in, or a single
     Parquet file, which is streamed from its folder through a file-name filter.
+    A batch takes all files that have arrived, unless a limit is given.
     """
     parts = []
     for spec in cfg.review_lists:
-        reader = spark.readStream.schema(INPUT_SCHEMAS[spec.table]).option(
-            "maxFilesPerTrigger", max_files_per_trigger
-        )
+        reader = spark.readStream.schema(INPUT_SCHEMAS[spec.table])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         location = locations[spec.table].rstrip("/")
         if not is_directory(spark, location):
             folder, _, name = location.rpartition("/")
@@ -121,45 +124,39 @@ def reconcile_review_stream(
     """Maintain the stored portfolio of ``cfg.date_key`` from a stream of review rows.
 
     Before the first batch the table holds every open-loan row without a
-    review (included = N). Each batch then logs the review groups it changed,
-    recomputes the rows of the loans whose review key changed from the
-    current reviews of those keys, and overwrites the table's hash buckets
-    of those keys with the kept rows plus the recomputed ones. Buckets are
-    checkpointed before being overwritten, since the new content is read
-    from the files it replaces.
+    review (included = N). Each batch then logs the review groups it changed
+    and rebuilds the table's hash buckets (by review key) that they fall in,
+    from the open loans and the logged reviews of those buckets. Stored rows
+    are never read, so a batch that was stopped while writing is simply
+    repeated. ``buckets`` sets how much of the table a batch of few reviews
+    rewrites; it is stored with the table, and a restart must use the same.
     """
     spark = tables.spark
-    ensure_checkpoint_dir(spark)
-    log_dir, ckpt = f"{store_dir}/review_log", f"{store_dir}/checkpoint"
+    log_dir, ckpt, seeded = f"{store_dir}/review_log", f"{store_dir}/checkpoint", f"{store_dir}/seeded"
     table = PartitionedTable(
         spark, table_name(store_dir, "portfolio"), f"{store_dir}/portfolio", BUCKETED_PORTFOLIO, ["bucket"]
     )
-    rk = match_key_sql(loan_review_key_sql(cfg))
-    bucket = _bucket_sql(rk, buckets)
+    bucket = _bucket_sql(match_key_sql(loan_review_key_sql(cfg)), buckets)
+    review_bucket = _bucket_sql(match_key_sql("acct_nbr"), buckets)
     loans = open_loans(tables.ledger, cfg)
 
-    if not path_exists(spark, f"{ckpt}/commits/0"):
+    if not path_exists(spark, seeded):
         unreviewed = reconcile_loans(loans, spark.createDataFrame([], REVIEWS), tables, cfg)
         table.overwrite_partitions(unreviewed.selectExpr("*", f"{bucket} AS bucket"))
+        make_folder(spark, f"{seeded}/buckets={buckets}")
+    elif not path_exists(spark, f"{seeded}/buckets={buckets}"):
+        raise ValueError(f"the portfolio in {store_dir} was stored with another number of buckets than {buckets}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_log(batch, batch_id, log_dir)
-        keys = batch.selectExpr(f"{match_key_sql('acct_nbr')} AS __rk").where("__rk IS NOT NULL").distinct()
-        # Only the touched keys' groups are re-consolidated from the log.
-        logged = (
-            read_review_log(spark, log_dir)
-            .selectExpr("*", f"{match_key_sql('acct_nbr')} AS __rk")
-            .join(keys, "__rk", "left_semi")
-            .drop("__rk")
-        )
-        reviews = consolidate(logged)
-        touched_loans = loans.selectExpr("*", f"{rk} AS __rk").join(keys, "__rk", "left_semi").drop("__rk")
-        fresh = reconcile_loans(touched_loans, reviews, tables, cfg).selectExpr("*", f"{bucket} AS bucket")
-        touched_buckets = keys.selectExpr(f"{_bucket_sql('__rk', buckets)} AS bucket").distinct()
-        stored = table.read().join(touched_buckets, "bucket", "left_semi")
-        kept = stored.selectExpr("*", f"{rk} AS __rk").join(keys, "__rk", "left_anti").drop("__rk")
-        updated = kept.unionByName(fresh).checkpoint(eager=True)
-        table.overwrite_partitions(updated)
+        logged = f"{log_dir}/batch_id={batch_id}"
+        batch.selectExpr(*REVIEW_COLUMNS, f"{review_bucket} AS bucket").write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(logged)
+        touched = [r["bucket"] for r in batch.selectExpr(f"{review_bucket} AS bucket").distinct().collect()]
+        log = spark.read.schema(BUCKETED_LOG).parquet(log_dir).where(F.col("bucket").isin(touched))
+        reviews = consolidate(log.selectExpr(*REVIEW_COLUMNS))
+        fresh = reconcile_loans(loans.where(F.expr(bucket).isin(touched)), reviews, tables, cfg)
+        table.overwrite_partitions(fresh.selectExpr("*", f"{bucket} AS bucket"))
 
     return (
         consolidate(streams)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
+import golden
 from golden import golden_tables, write_golden
 from loanrecon.config import DEFAULT_CONFIG
 from loanrecon.plans import jobs, portfolio, reviews
@@ -131,3 +132,21 @@ def test_stored_job_keeps_the_optional_balance_column(spark, scratch):
     assert stored.columns == expected.columns
     assert "orig_balance" in stored.columns
     assert rows(stored) == rows(expected)
+
+
+def test_closed_month_end_is_emptied_and_foreign_ones_are_not_returned(spark, scratch):
+    store = f"{scratch}/store"
+    jobs.reconcile_all_month_ends(golden_tables(spark), store, DEFAULT_CONFIG)
+    corrected = [tuple("CLOSED" if r[0] == 20171130 and v == "OPEN" else v for v in r) for r in golden.LEDGER]
+    again = jobs.reconcile_all_month_ends(golden_tables(spark, {"ledger": corrected}), store, DEFAULT_CONFIG)
+    assert {r.date_key for r in again.collect()} == {20171231}
+    only_november = [r for r in golden.LEDGER if r[0] == 20171130]
+    rest = jobs.reconcile_all_month_ends(golden_tables(spark, {"ledger": only_november}), store, DEFAULT_CONFIG)
+    assert {(r.date_key, r.acct_nbr) for r in rest.collect()} == {(20171130, "A10")}
+
+
+def test_source_without_reviewed_loans_has_an_empty_report(spark, scratch):
+    tables = golden_tables(spark, {"ledger": [r for r in golden.LEDGER if r[1] != "IL"]})
+    stored = jobs.split_reports(tables, f"{scratch}/store", DEFAULT_CONFIG)
+    assert {r.report for r in stored.collect()} == {"AFS", "ML"}
+    assert spark.read.parquet(f"{scratch}/store/reports/report=IL").count() == 0
