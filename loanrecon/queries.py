@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrecon.config import DEFAULT_CONFIG, REAL_ESTATE_CATEGORIES
 from loanrecon.plans import diagnostics as dg
+from loanrecon.plans import follow_up as fu
 from loanrecon.plans import jobs
 from loanrecon.plans import portfolio as pf
 from loanrecon.plans import reviews as rv
@@ -283,3 +284,21 @@ def month_end_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def credit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.credit_profile(load_tables(spark, tables_dir), CFG)
+
+
+# --- follow-up of reviews and loans ---------------------------------------
+
+def review_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fu.review_age(load_tables(spark, tables_dir), CFG)
+
+
+def recover_orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fu.recover_orphan_reviews(load_tables(spark, tables_dir), CFG)
+
+
+def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fu.review_sample(load_tables(spark, tables_dir), CFG)
+
+
+def loan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fu.loan_history(load_tables(spark, tables_dir))

@@ -20,6 +20,7 @@ SQL_MODULES = (
     "loanrecon.plans.portfolio_sql",
     "loanrecon.plans.diagnostics_sql",
     "loanrecon.plans.jobs_sql",
+    "loanrecon.plans.follow_up_sql",
 )
 
 
