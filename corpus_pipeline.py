@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and
 the folder of the input tables, and returns documents; the last one returns
-their piece ids. Every stage's result is written as Parquet and read again, so
-a lost executor costs part of one stage, not the run.
+their piece ids and places in the mix. Every stage's result is written as
+Parquet and read again, so a lost executor costs part of one stage, not the run.
 """
 
 from __future__ import annotations
@@ -39,8 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each document."""
-    return pieces.tokenize_documents(docs, pieces.load_vocabulary())
+    """Piece ids of each document, with its ``slot`` and ``place`` in the mixed order.
+
+    Spark reads files back in an order of its own; sorted by these two columns the documents follow the target weights.
+    """
+    placed = mixing.placed(docs, mixing.tempered_weights(docs))
+    return pieces.tokenize_documents(placed, pieces.load_vocabulary(), "slot", "place")
 
 
 STAGES = [

@@ -112,12 +112,26 @@ def mix(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32,
     )
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32) -> DataFrame:
-    """All rows of ``docs``, sorted over partitions and within them in the order of :func:`mix`."""
+def placed(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32) -> DataFrame:
+    """All rows of ``docs`` with their ``slot`` and ``place`` in the order of :func:`mix`; equal rows share theirs.
+
+    The same rows get the same places however they are stored, so the order can be restored at any time.
+    """
+    digest = F.xxhash64("text")  # ids may be missing or repeat
+    rows = docs.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "source")
     order = cut(
-        mix(docs, weights, block_rows)
-        .groupBy(F.col("doc_id").alias("_of"), F.col("source").alias("_from"))
+        mix(rows, weights, block_rows)
+        .groupBy(F.col("doc_id.doc_id").alias("_of"), F.col("doc_id.digest").alias("_digest"), F.col("source").alias("_from"))
         .agg(F.min(F.struct("slot", "place")).alias("_at"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_of")) & F.col("source").eqNullSafe(F.col("_from"))
-    return docs.join(order, same).repartitionByRange("_at").sortWithinPartitions("_at").select(*docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("_of")) & F.col("source").eqNullSafe(F.col("_from")) & (digest == F.col("_digest"))
+    return docs.join(order, same).select(*docs.columns, "_at.slot", "_at.place")
+
+
+def in_mixed_order(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32) -> DataFrame:
+    """All rows of ``docs``, sorted over partitions and within them in the order of :func:`mix`.
+
+    Files do not keep this order when they are read again; :func:`placed` restores it.
+    """
+    at = placed(docs, weights, block_rows)
+    return at.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*docs.columns)

@@ -237,7 +237,7 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     return decode(ids)
 
 
-def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, ids, n_tokens, restored)`` for each row of ``docs``; a null text counts as empty."""
-    made = docs.select("doc_id", encode_pieces(F.col("text"), vocabulary).alias("made"))
-    return made.select("doc_id", "made.ids", F.size("made.ids").alias("n_tokens"), "made.restored")
+def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary, *others: str) -> DataFrame:
+    """``(doc_id, ids, n_tokens, restored)`` and the columns ``others`` for each row of ``docs``; a null text counts as empty."""
+    made = docs.select("doc_id", encode_pieces(F.col("text"), vocabulary).alias("made"), *others)
+    return made.select("doc_id", "made.ids", F.size("made.ids").alias("n_tokens"), "made.restored", *others)

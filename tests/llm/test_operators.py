@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from loanrecon.llm import exact_dedup, licences, mixing, near_vectors, passages, sharding, simhash_dedup, toxicity, url_lists
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, _row_sha string"
@@ -142,6 +143,16 @@ def test_mix_places_every_row_once(spark):
     assert sorted(r.doc_id for r in mixing.in_mixed_order(docs, mixing.tempered_weights(docs)).collect()) == list(range(1000))
 
 
+def test_encoded_documents_keep_the_mixed_order(spark):
+    docs = docs_of(spark, [(n, f"text {n}") for n in range(600)]).selectExpr("nullif(doc_id, doc_id div 5 * 5) as doc_id", "text", "source")
+    mixed = [r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    shuffled = docs.repartition(7, "text")
+    encoded = corpus_pipeline.encode(spark, shuffled, "").orderBy("slot", "place").collect()
+    ids = {r.text: r.doc_id for r in docs.collect()}
+    assert [r.doc_id for r in encoded] == [ids[t] for t in mixed]
+    assert len({(r.slot, r.place) for r in encoded}) == 600
+
+
 def test_licences(spark):
     texts = {1: "CC BY; cc-by!", 2: "Released under the MIT License.", 3: "x General Public\nLicense", 4: None, 5: "all rights", 6: "é cc by nc"}
     rows = {r.doc_id: tuple(r)[1:] for r in licences.scan_licences(docs_of(spark, list(texts.items()))).collect()}
