@@ -35,6 +35,8 @@ GAP = 0.6
 POWER = 3
 #: Words whose normalised sum stays below this for every toxic landmark count as unlike all of them.
 NEAR = 0.5
+#: A toxic word is held by so many times the share of toxic texts as of clean ones; some labels are wrong, some texts quote.
+MORE_OFTEN = 10
 #: Longer words are compared in overlapping windows of this many characters.
 WINDOW = 20
 #: Words known to a Python worker before it forgets them all.
@@ -64,12 +66,19 @@ class ToxicityModel:
 NOTHING_TOXIC = ToxicityModel(np.zeros((ALPHABET**3, 1), np.float32), [np.zeros((ALPHABET**3, 1), np.float32)], np.zeros(1), -1.0)
 
 
-def _bare(word: str) -> Column:
-    return F.btrim(F.col(word), F.lit(".,;:!?\"'()[]*-"))
+def _bare(word: Column | str) -> Column:
+    return F.btrim(word, F.lit(".,;:!?\"'()[]*-"))
 
 
-def _usable() -> Column:
-    return F.length("word").between(3, WINDOW)
+def _usable(word: Column | str) -> Column:
+    return F.length(word).between(3, WINDOW)
+
+
+def _surprise(toxic: Column, clean: Column, rate: float) -> Column:
+    """Minus the logarithm of a bound on the chance that so many finds of all are toxic, if each is at ``rate``."""
+    both = toxic + clean
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / both / expected)).otherwise(0.0)
+    return part(toxic, rate) + part(clean, 1 - rate)
 
 
 def fit_toxicity(
@@ -77,40 +86,41 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the machine on ``text`` and ``toxic`` (0 or 1) of ``labelled``.
 
-    Words are counted over all labelled texts. The fit itself takes at most
+    Words are counted over all labelled texts, copies once. The fit itself takes at most
     ``max_words`` words of either kind, those with most evidence first. Rows
     without label or text are ignored. Without evidence of toxic words the
     model finds no text toxic.
     """
-    texts = labelled.where("toxic is not null and text is not null")
-    # A toxic text has clean words too, and copies repeat them. So a word's evidence is the
+    texts = labelled.where("toxic is not null and text is not null").select("text", "toxic").distinct()
+    totals = texts.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
+    if not totals["toxic"] or totals["toxic"] == totals["all"]:
+        return NOTHING_TOXIC
+    # A toxic text has clean words too, and near copies repeat them. So a word's evidence is the
     # number of different words it follows in toxic sentences, which copies do not raise.
     sentences = texts.where("toxic = 1").select(F.explode(F.split(F.lower("text"), r"[.!?]\s|\n")).alias("sentence"))
     words = sentences.select(F.split("sentence", " ").alias("words"))
     paired = words.withColumn("before", F.concat(F.array(F.lit("")), "words"))
     follows = paired.select(F.explode(F.arrays_zip("words", "before")).alias("w"))
-    found = follows.select(_bare("w.words").alias("word"), F.col("w.before").alias("before")).where(_usable()).distinct()
-    toxic_words = found.groupBy("word").agg(F.count(F.lit(1)).alias("toxic"))
-    clean_words = (
-        texts.where("toxic = 0")
-        .select(F.explode(F.split(F.lower("text"), "[ \n]")).alias("word"))
-        .select(_bare("word").alias("word"))
-        .where(_usable())
+    found = follows.select(_bare("w.words").alias("word"), F.col("w.before").alias("before")).where(_usable("word")).distinct()
+    # Stems are counted along with the words, marked by a star, which no bare word begins with.
+    stem_of = lambda word: F.concat(F.lit("*"), F.substring(word, 1, stem))
+    surroundings = found.select(F.explode(F.array("word", stem_of("word"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("toxic"))
+    held = texts.select("toxic", F.filter(F.array_distinct(F.transform(F.split(F.lower("text"), "[ \n]"), _bare)), _usable).alias("words"))
+    holding = (
+        held.select("toxic", F.explode(F.array_distinct(F.concat("words", F.transform("words", stem_of)))).alias("word"))
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("clean"))
+        .agg(F.sum("toxic").alias("toxic_texts"), F.sum(1 - F.col("toxic")).alias("clean_texts"))
     )
-    counted = cut(toxic_words.join(clean_words, "word", "full").na.fill(0))
-    kinds = counted.count()
-    rates = texts.agg(F.avg(F.col("toxic").cast("double")).alias("rate")).first()
-    if not rates["rate"] or rates["rate"] == 1:
-        return NOTHING_TOXIC
-    # So many toxic sentences and no clean one are beyond chance for any of the words.
-    needed = math.log(20 * kinds) / -math.log(rates["rate"])
-    stems = counted.groupBy(F.substring("word", 1, stem).alias("stem")).agg(
-        F.sum("toxic").alias("stem_toxic"), F.sum("clean").alias("stem_clean")
-    ).where((F.col("stem_clean") == 0) & (F.col("stem_toxic") >= 2 * needed))
-    by_stem = counted.join(stems, F.substring("word", 1, stem) == F.col("stem"))
-    by_word = counted.where((F.col("clean") == 0) & (F.col("toxic") >= needed))
+    counted = cut(holding.join(surroundings, "word", "left").na.fill(0))
+    is_stem = F.col("word").startswith("*")
+    rate = totals["toxic"] / totals["all"]
+    # Evidence this strong is beyond chance for any of the words.
+    needed = math.log(20 * max(1, counted.where(~is_stem).count()))
+    often = (F.col("toxic_texts") > 0) & (F.col("toxic_texts") * (1 - rate) >= MORE_OFTEN * rate * F.col("clean_texts"))
+    evidence = _surprise(F.col("toxic"), F.col("clean_texts"), rate)
+    stems = counted.where(is_stem & often & (evidence >= 2 * needed)).select(F.col("word").alias("stem"))
+    by_stem = counted.where(~is_stem & often).join(stems, stem_of("word") == F.col("stem"))
+    by_word = counted.where(~is_stem & often & (evidence >= needed))
     bad = (
         by_stem.select("word", "toxic").union(by_word.select("word", "toxic")).distinct()
         .orderBy(F.desc("toxic"), "word").limit(max_words).collect()
@@ -129,7 +139,7 @@ def fit_toxicity(
         return pa.array(out)
 
     # Clean words that look like toxic ones teach the most; all clean words are searched for them.
-    alike = counted.where("clean > 0").select("word", likeness("word").alias("alike"))
+    alike = counted.where(~is_stem & ~often).select("word", likeness("word").alias("alike"))
     good = alike.orderBy(F.desc("alike"), "word").limit(max_words)
     return fit_words(toxic_words, [r["word"] for r in good.collect()], landmarks, penalty)
 

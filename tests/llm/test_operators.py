@@ -203,3 +203,18 @@ def test_toxicity_finds_changed_insults(spark):
     found = toxicity.score_documents(docs_of(spark, list(enumerate(asked))), model).orderBy("doc_id").collect()
     assert [r.predicted for r in found] == [1, 1, 1, 0, 0, 0]
     assert all(0 <= r.score <= 1 for r in found)
+
+
+def test_a_wrong_label_does_not_clear_an_insult(spark):
+    """Invented labels: a made-up insult is also in a few texts labelled clean, by mistake or as a quotation."""
+    draw = random.Random(5)
+    plain = ["".join(draw.choices("aeioulnrst", k=draw.randrange(3, 9))) for _ in range(400)]
+    rows = []
+    for n in range(600):
+        words = draw.choices(plain, k=30)
+        if n % 5 == 0 or n % 200 == 1:
+            words[draw.randrange(30)] = "grumbwock"
+        rows.append((n, " ".join(words), int(n % 5 == 0)))
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    found = toxicity.score_documents(docs_of(spark, [(1, "a grumbwock b"), (2, " ".join(plain))]), model).orderBy("doc_id")
+    assert [r.predicted for r in found.collect()] == [1, 0]
