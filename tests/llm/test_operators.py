@@ -188,6 +188,19 @@ def test_repeated_passages(spark):
     ]
 
 
+def test_repeated_passages_across_and_inside_lines(spark):
+    draw = random.Random(6)
+    passage = [f"p{draw.randrange(10**6)}" for _ in range(50)]
+    other = lambda: " ".join(f"o{draw.randrange(10**6)}" for _ in range(70))
+    wrapped = "\n".join(" ".join(passage[k : k + 10]) for k in range(0, 50, 10))
+    texts = [(1, "x\n" + wrapped + "\n" + other()), (2, other() + " " + " ".join(passage) + " " + other()), (3, "y\n" + " ".join(passage)),
+             (4, other() + " " + " ".join(passage[:49]))]
+    rows = passages.repeated_passages(docs_of(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line, r.word, r.words, r.keep_doc_id, r.kept, r.group_size) for r in rows) == [
+        (1, 1, 1, 50, 1, True, 3), (2, 0, 70, 50, 1, False, 3), (3, 1, 1, 50, 1, False, 3)
+    ]
+
+
 def test_toxicity_finds_changed_insults(spark):
     """Invented labels: texts with one of two made-up insults are toxic."""
     draw = random.Random(2)
