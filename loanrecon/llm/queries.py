@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrecon.llm import exact_dedup, licences, mixing, near_vectors, passages, pieces, sharding, simhash_dedup, toxicity
+from loanrecon.llm import (
+    exact_dedup, licences, mixing, near_vectors, passages, pieces, ranked_search, secret_ledger, sharding, simhash_dedup, toxicity,
+)
 from loanrecon.llm.shared import read
+from loanrecon.sources.store import new_run_folder
 
 
 def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.ToxicityModel:
@@ -66,3 +69,21 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
 def passage_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every long paragraph that repeats across the documents, with the one that stays."""
     return passages.repeated_passages(read(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
+
+    ``spans`` lists all findings as ``rule:start:end``; the digest covers those of the three base rules, which are also counted.
+    """
+    found = secret_ledger.scan_versions(read(spark, folder, "documents"), f"{new_run_folder(spark, 'secrets')}/ledger")
+    base = [r.name for r in secret_ledger.BASE_RULES]
+    of = lambda names: F.filter("found", lambda f: f["rule"].isin(*names))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["rule"], f["start"], f["end"])), ",")
+    counts = [F.size(of([name])).cast("long").alias(f"n_{name}") for name in base]
+    return found.select("doc_id", *counts, F.sha2(listed(of(base)), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item: ``item_id, rank, doc_id, score``."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

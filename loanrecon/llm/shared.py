@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrecon.sources.store import ensure_checkpoint_dir
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
@@ -14,15 +14,8 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the checkpoint folder all executors share.
-
-    The folder is the session's ``spark.checkpoint.dir``; a local session that
-    names none gets a temporary folder.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
+    """``df`` computed once and written to ``spark.checkpoint.dir``, the folder that all executors share."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
