@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrecon.config import DEFAULT_CONFIG, REAL_ESTATE_CATEGORIES
 from loanrecon.plans import diagnostics as dg
+from loanrecon.plans import drift
 from loanrecon.plans import follow_up as fu
 from loanrecon.plans import jobs
+from loanrecon.plans import outcomes
 from loanrecon.plans import portfolio as pf
 from loanrecon.plans import reviews as rv
 from loanrecon.plans import scans
+from loanrecon.plans import shared_keys
+from loanrecon.plans import slips
 from loanrecon.plans import steps
 from loanrecon.sources.readers import load_tables
 from loanrecon.sources.store import new_run_folder
@@ -302,3 +306,27 @@ def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fu.loan_history(load_tables(spark, tables_dir))
+
+
+def mistyped_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slips.mistyped_reviews(load_tables(spark, tables_dir), CFG)
+
+
+# --- how loans end ------------------------------------------------------------
+
+def credit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.credit_outcomes(load_tables(spark, tables_dir), CFG)
+
+
+def loss_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.loss_curves(load_tables(spark, tables_dir), CFG)
+
+
+# --- watching inputs ------------------------------------------------------------
+
+def attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.attribute_drift(load_tables(spark, tables_dir), new_run_folder(spark, "attribute_drift"), CFG)
+
+
+def shared_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shared_keys.shared_key_groups(load_tables(spark, tables_dir), CFG)

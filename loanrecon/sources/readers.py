@@ -4,6 +4,10 @@ A missing column or a column of another type fails the read with
 ``SchemaMismatch`` instead of being guessed or silently filled with NULLs.
 Columns are returned in declared order; extra stored columns are ignored and
 never read (Parquet column pruning).
+
+Spark takes a folder's schema from one of its files and fills what other files
+lack with NULLs. So the footers of all files are read, in parallel, and every
+different file schema is checked.
 """
 
 from __future__ import annotations
@@ -36,11 +40,38 @@ def check_schema(actual: StructType, declared: StructType, name: str = "table")
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def distinct_file_schemas(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every different Parquet schema among the files at ``path``, as text, with one file that has it."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    found = {}
+    for status in location.getFileSystem(hadoop).globStatus(location) or []:
+        for footer in reader.readAllFootersInParallel(hadoop, status, True):
+            found[footer.getParquetMetadata().getFileMetaData().getSchema().toString()] = footer.getFile().toString()
+    return found
+
+
+def check_files(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> StructType:
+    """Hold every file at ``path`` to ``schema``; return the table's schema.
+
+    Columns that folder names give (``date_key=...``) need not be stored in the files.
+    """
+    table = spark.read.parquet(path).schema
+    check_schema(table, schema, name or path)
+    files = distinct_file_schemas(spark, path)
+    for file in files.values() if len(files) > 1 else ():
+        stored = spark.read.parquet(file).schema
+        in_folders = {step.partition("=")[0] for step in file.split("/")[:-1] if "=" in step}
+        expected = [f for f in schema.fields if f.name in stored.names or f.name not in in_folders]
+        check_schema(stored, StructType(expected), f"{name or path}, file {file}")
+    return table
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> DataFrame:
-    """Read a Parquet table (file or partitioned folder) and check it against ``schema``."""
-    df = spark.read.parquet(path)
-    check_schema(df.schema, schema, name or path)
-    return df.selectExpr(*[f"`{f.name}`" for f in schema.fields])
+    """Read a Parquet table (file or partitioned folder) whose files all hold ``schema``."""
+    stored = check_files(spark, path, schema, name)
+    return spark.read.schema(stored).parquet(path).selectExpr(*[f"`{f.name}`" for f in schema.fields])
 
 
 def table_paths(base_dir: str, names=tuple(INPUT_SCHEMAS)) -> dict[str, str]:

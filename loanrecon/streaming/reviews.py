@@ -30,7 +30,7 @@ from loanrecon.operators.setops import union_all
 from loanrecon.plans.portfolio import loan_review_key_sql, open_loans, reconcile_loans
 from loanrecon.plans.reviews import conform_review_list, consolidate
 from loanrecon.schemas import INPUT_SCHEMAS, PORTFOLIO, PORTFOLIO_COLUMNS, REVIEW_COLUMNS, REVIEWS
-from loanrecon.sources.readers import LoanTables, load_tables, table_paths
+from loanrecon.sources.readers import LoanTables, check_files, load_tables, table_paths
 from loanrecon.sources.store import (
     PartitionedTable,
     is_directory,
@@ -55,10 +55,12 @@ def review_streams(
 
     A location is a folder that new Parquet files land in, or a single
     Parquet file, which is streamed from its folder through a file-name filter.
-    A batch takes all files that have arrived, unless a limit is given.
+    A batch takes all files that have arrived, unless a limit is given. Every
+    file that is there at the start must hold the declared columns.
     """
     parts = []
     for spec in cfg.review_lists:
+        check_files(spark, locations[spec.table], INPUT_SCHEMAS[spec.table], spec.table)
         reader = spark.readStream.schema(INPUT_SCHEMAS[spec.table])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -21,6 +21,9 @@ SQL_MODULES = (
     "loanrecon.plans.diagnostics_sql",
     "loanrecon.plans.jobs_sql",
     "loanrecon.plans.follow_up_sql",
+    "loanrecon.plans.outcomes_sql",
+    "loanrecon.plans.shared_keys_sql",
+    "loanrecon.plans.slips_sql",
 )
 
 
@@ -44,7 +47,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
+        return v.normalize()
+    if isinstance(v, float):
+        return round(v, 9)
     return v
 
 

@@ -1,10 +1,14 @@
 """The hand-worked month-end: every precedence rule and hazard in a few rows."""
 
 from collections import Counter
+from dataclasses import replace
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+import golden
 from golden import ENRICHED, RECONCILED, golden_tables
+from loanrecon.config import DEFAULT_CONFIG, REAL_ESTATE_CATEGORIES
 from loanrecon.plans import jobs, portfolio, reviews, steps
 
 SHOWN = ["acct_nbr", "fico_curr", "orig_fico", "orig_ltv", "check_status", "included"]
@@ -128,3 +132,15 @@ def test_month_end_movement_equals_brute_force_over_snapshots(spark):
     assert want[("AFS", feb)][0] is None
     assert want[("AFS", dec)][4] >= 1
     assert want[("ML", dec)][5] >= 1
+
+
+def test_original_balance_and_category_filter_by_hand(spark):
+    """Invented balances; the loan without a category and the consumer loan are left out by the filter."""
+    row = lambda acct, category, balance: (*golden._ledger(acct, "ML", None, category, 700, 1)[:-1], balance)
+    ledger = [row("B1", "investor ", D("10.50")), row("B2", None, D("20.00")), row("B3", "Consumer", None), row("B4", golden.CRE, D("7"))]
+    tables = golden.golden_tables(spark, {"ledger": ledger})
+    with_balance = portfolio.reconcile(tables, replace(DEFAULT_CONFIG, with_orig_balance=True))
+    assert with_balance.columns[4:6] == ["balance_sheet_category", "orig_balance"]
+    assert {(r.acct_nbr, r.orig_balance) for r in with_balance.collect()} == {("B1", D("10.50")), ("B2", D(20)), ("B3", None), ("B4", D(7))}
+    kept = portfolio.reconcile(tables, replace(DEFAULT_CONFIG, only_categories=REAL_ESTATE_CATEGORIES)).collect()
+    assert sorted(r.acct_nbr for r in kept) == ["B1", "B4"]

@@ -13,7 +13,8 @@ from loanrecon.config import DEFAULT_CONFIG
 from loanrecon.plans import jobs, portfolio, reviews
 from loanrecon.plans.portfolio_sql import ORDER_PORTFOLIO_SQL
 from loanrecon.schemas import LEDGER
-from loanrecon.sources.readers import SchemaMismatch, load_tables, read_table
+from loanrecon.sources.readers import SchemaMismatch, load_tables, read_table, table_paths
+from loanrecon.streaming.reviews import review_streams
 
 
 def rows(df):
@@ -36,6 +37,28 @@ def test_wrong_type_fails_the_read(spark, scratch):
         read_table(spark, bad, LEDGER, "ledger")
 
 
+@pytest.mark.parametrize("table", ["ledger", "collateral", "review_il"])
+def test_one_incomplete_file_fails_the_run_before_it_writes(spark, scratch, table):
+    folder = write_golden(spark, f"{scratch}/in")
+    stored = spark.read.parquet(f"{folder}/{table}.parquet")
+    dropped = stored.columns[-2]
+    stored.drop(dropped).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    with pytest.raises(SchemaMismatch, match=f"{table}.*missing column '{dropped}'"):
+        jobs.month_end_reconciliation(load_tables(spark, folder), f"{scratch}/store", DEFAULT_CONFIG)
+    assert not os.path.exists(f"{scratch}/store")
+    if table == "review_il":
+        with pytest.raises(SchemaMismatch, match=f"missing column '{dropped}'"):
+            review_streams(spark, table_paths(folder))
+
+
+def test_folders_may_give_a_column_and_files_may_hold_more(spark, scratch):
+    ledger = spark.read.parquet(f"{write_golden(spark, scratch)}/ledger.parquet")
+    path = f"{scratch}/by_month.parquet"
+    ledger.where("date_key = 20171231").write.partitionBy("date_key").parquet(path)
+    ledger.where("date_key < 20171231").withColumn("note", F.lit("x")).write.partitionBy("date_key").mode("append").parquet(path)
+    assert rows(read_table(spark, path, LEDGER)) == rows(ledger)
+
+
 def test_month_end_job_stores_portfolio_reviews_and_reports(spark, scratch):
     tables = load_tables(spark, write_golden(spark, f"{scratch}/in"))
     store = f"{scratch}/store"
