@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrecon.llm.components import connected_components
 from loanrecon.llm.shared import cut
+from loanrecon.operators.components import connected_components
 
 TILE = 2048
 #: Dimensions added to the products at a time.

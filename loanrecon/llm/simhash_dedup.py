@@ -27,9 +27,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrecon.llm.components import connected_components
 from loanrecon.llm.exact_dedup import keep_rows
 from loanrecon.llm.shared import cut
+from loanrecon.operators.components import connected_components
 
 SEED = 42
 SMALL = 48
