@@ -92,18 +92,19 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Of repeated rows with one id and text, one stays.
     """
-    return keep_rows(docs, exact_duplicates(docs).where("kept"))
+    chosen = exact_duplicates(docs).where("kept")
+    return keep_rows(docs, chosen.groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each distinct ``doc_id`` and ``text_sha256`` of ``chosen``."""
-    stay = cut(
-        chosen.groupBy(F.col("doc_id").alias("_chosen_id"), F.col("text_sha256").alias("_chosen_sha"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    keyed = docs.withColumn("_row_sha", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_row_sha") == F.col("_chosen_sha"))
+    """One row of ``docs`` for each row ``(doc_id, text_sha256, rows)`` of ``chosen``.
+
+    ``rows`` says how many rows of ``docs`` have that id and text. ``docs`` may have any further columns.
+    """
+    stay = cut(chosen)
+    keyed = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
     met = keyed.join(stay, same, "left_semi")
-    if not stay.where("_rows > 1").isEmpty():  # ids are unique as a rule; texts then cross one shuffle only
-        met = met.dropDuplicates(["doc_id", "_row_sha"])
-    return met.select(*docs.columns)
+    if not stay.where("rows > 1").isEmpty():  # ids are unique as a rule; texts then cross one shuffle only
+        met = met.withColumn("id", F.col("row.doc_id")).dropDuplicates(["id", "sha"])
+    return met.select("row.*")

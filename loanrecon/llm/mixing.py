@@ -113,19 +113,19 @@ def mix(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32,
 
 
 def placed(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32) -> DataFrame:
-    """All rows of ``docs`` with their ``slot`` and ``place`` in the order of :func:`mix`; equal rows share theirs.
+    """``(row, slot, place)``: every row of ``docs`` and where it stands in the order of :func:`mix`; equal rows share a place.
 
     The same rows get the same places however they are stored, so the order can be restored at any time.
     """
     digest = F.xxhash64("text")  # ids may be missing or repeat
     rows = docs.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "source")
-    order = cut(
-        mix(rows, weights, block_rows)
-        .groupBy(F.col("doc_id.doc_id").alias("_of"), F.col("doc_id.digest").alias("_digest"), F.col("source").alias("_from"))
-        .agg(F.min(F.struct("slot", "place")).alias("_at"))
+    order = cut(mix(rows, weights, block_rows).groupBy("doc_id", "source").agg(F.min(F.struct("slot", "place")).alias("at")))
+    keyed = docs.select(F.struct("*").alias("row"), digest.alias("digest"))
+    same = (
+        F.col("row.doc_id").eqNullSafe(F.col("doc_id.doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+        & (keyed["digest"] == F.col("doc_id.digest"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_of")) & F.col("source").eqNullSafe(F.col("_from")) & (digest == F.col("_digest"))
-    return docs.join(order, same).select(*docs.columns, "_at.slot", "_at.place")
+    return keyed.join(order, same).select("row", "at.slot", "at.place")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32) -> DataFrame:
@@ -134,4 +134,4 @@ def in_mixed_order(docs: DataFrame, weights: dict[str | None, float], block_rows
     Files do not keep this order when they are read again; :func:`placed` restores it.
     """
     at = placed(docs, weights, block_rows)
-    return at.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*docs.columns)
+    return at.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("row.*")

@@ -13,9 +13,8 @@ from loanrecon.sources.store import new_run_folder
 
 
 def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.ToxicityModel:
-    """Fitted on the labelled documents outside the held-out quarter."""
-    labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out()))
+    """Fitted on labelled documents outside the held-out quarter."""
+    return toxicity.fit_toxicity(toxicity.labelled_texts(docs, read(spark, folder, "labels").where(~held_out())))
 
 
 def held_out():
@@ -37,7 +36,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: ``doc_id, fingerprint, component_id``."""
-    return simhash_dedup.near_duplicates(read(spark, folder, "documents")).drop("text_sha256")
+    return simhash_dedup.near_duplicates(read(spark, folder, "documents")).drop("component", "text_sha256")
 
 
 def mixed_order(spark: SparkSession, folder: str) -> DataFrame:

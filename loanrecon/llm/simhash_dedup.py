@@ -101,12 +101,13 @@ def simhash_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id, text_sha256)`` for each row of ``docs``.
+    """``(doc_id, fingerprint, component_id, component, text_sha256)`` for each row of ``docs``.
 
     ``fingerprint`` has 16 hexadecimal digits; ``component_id`` is the smallest
     doc_id reachable over links between fingerprints, the row's own included.
     Null and blank texts have fingerprint zero and are linked like any other.
-    A null doc_id never names a component unless all its members lack an id.
+    A null doc_id never names a component unless all its members lack an id, so
+    ``component``, a fingerprint, tells components apart.
     """
     sha = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
     made = cut(docs.select("doc_id", simhash(F.col("text"), width).alias("print"), sha))
@@ -116,19 +117,21 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataF
         "print", "first", F.coalesce("component", "print").alias("component")
     ))
     smallest = cut(grouped.groupBy("component").agg(F.min("first").alias("component_id")))
-    named = cut(grouped.join(smallest, "component").select("print", "component_id"))
+    named = cut(grouped.join(smallest, "component").select("print", "component", "component_id"))
     return made.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_sha256"
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "component", "text_sha256"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    Should several texts of a group carry that id, the one whose SHA-256 comes first stays.
+    Should several texts of a group carry that id, or none have an id, the one whose SHA-256 comes first stays.
     """
     first = near_duplicates(docs, width, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(docs, first.groupBy("doc_id").agg(F.min("text_sha256").alias("text_sha256")))
+    texts = first.groupBy("component", "doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("rows"))
+    chosen = texts.groupBy("component").agg(F.min(F.struct("text_sha256", "doc_id", "rows")).alias("c"))
+    return keep_rows(docs, chosen.select("c.doc_id", "c.text_sha256", "c.rows"))
 
 
 def _links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> pa.RecordBatch:
