@@ -8,13 +8,12 @@ Parquet and read again, so a lost executor costs part of one stage, not the run.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrecon.llm import exact_dedup, mixing, pieces, queries, simhash_dedup, toxicity
 from loanrecon.llm.shared import read
+from loanrecon.sources.store import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +42,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Spark reads files back in an order of its own; sorted by these two columns the documents follow the target weights.
     """
-    placed = mixing.placed(docs, mixing.tempered_weights(docs))
-    return pieces.tokenize_documents(placed, pieces.load_vocabulary(), "slot", "place")
+    placed = mixing.placed(docs.select("doc_id", "source", "text"), mixing.tempered_weights(docs))
+    return pieces.tokenize_documents(placed.select("row.doc_id", "row.text", "slot", "place"), pieces.load_vocabulary(), "slot", "place")
 
 
 STAGES = [
@@ -59,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``sf_dir``, with stage results in the session's checkpoint folder."""
     docs = read(spark, sf_dir, "documents")
-    folder = f"{spark.conf.get('spark.checkpoint.dir', 'corpus')}/corpus-{uuid.uuid4()}"
+    folder = new_run_folder(spark, "corpus")
     for n, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{n}")
         docs = spark.read.parquet(f"{folder}/{n}")
