@@ -37,6 +37,8 @@ POWER = 3
 NEAR = 0.5
 #: A toxic word is held by so many times the share of toxic texts as of clean ones; some labels are wrong, some texts quote.
 MORE_OFTEN = 10
+#: A toxic word is a landmark of its own unless its normalised sum with an earlier landmark reaches this.
+COVERED = 0.75
 #: Longer words are compared in overlapping windows of this many characters.
 WINDOW = 20
 #: Words known to a Python worker before it forgets them all.
@@ -81,17 +83,25 @@ def _surprise(toxic: Column, clean: Column, rate: float) -> Column:
     return part(toxic, rate) + part(clean, 1 - rate)
 
 
-def fit_toxicity(
-    labelled: DataFrame, max_words: int = 8000, landmarks: int = 200, stem: int = 4, penalty: float = 10.0
-) -> ToxicityModel:
+def labelled_texts(docs: DataFrame, labels: DataFrame, toxic: int = 20_000, clean: int = 40_000) -> DataFrame:
+    """``(text, toxic)`` for at most ``toxic`` toxic and ``clean`` clean rows of ``labels``, drawn by the hash of their ids.
+
+    Both tables have a ``doc_id``, ``labels`` also ``toxic`` (0 or 1). The bounds make a fit cost the
+    same at any size: the drawn ids are sent to the documents, and no other text is moved.
+    """
+    part = lambda kind, most: labels.where(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(part(1, toxic).union(part(0, clean))), "doc_id").drop("doc_id")
+
+
+def fit_toxicity(labelled: DataFrame, max_words: int = 2000, clean_landmarks: int = 50, stem: int = 4, penalty: float = 10.0) -> ToxicityModel:
     """Fit the machine on ``text`` and ``toxic`` (0 or 1) of ``labelled``.
 
     Words are counted over all labelled texts, copies once. The fit itself takes at most
-    ``max_words`` words of either kind, those with most evidence first. Rows
-    without label or text are ignored. Without evidence of toxic words the
-    model finds no text toxic.
+    ``max_words`` words of either kind, those with most evidence first; every toxic one of
+    them has a landmark near it. Rows without label or text are ignored. Without evidence
+    of toxic words the model finds no text toxic.
     """
-    texts = labelled.where("toxic is not null and text is not null").select("text", "toxic").distinct()
+    texts = cut(labelled.where("toxic is not null and text is not null").select("text", "toxic").distinct())
     totals = texts.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
     if not totals["toxic"] or totals["toxic"] == totals["all"]:
         return NOTHING_TOXIC
@@ -128,7 +138,8 @@ def fit_toxicity(
     if not bad:
         return NOTHING_TOXIC
     toxic_words = [r["word"] for r in bad]
-    table = _features(sorted(toxic_words[: landmarks * 3 // 4]))
+    centres = spread_out(toxic_words)
+    table = _features(centres)
     bounds = _bounds(table)
 
     @F.arrow_udf("double")
@@ -141,14 +152,29 @@ def fit_toxicity(
     # Clean words that look like toxic ones teach the most; all clean words are searched for them.
     alike = counted.where(~is_stem & ~often).select("word", likeness("word").alias("alike"))
     good = alike.orderBy(F.desc("alike"), "word").limit(max_words)
-    return fit_words(toxic_words, [r["word"] for r in good.collect()], landmarks, penalty)
-
-
-def fit_words(bad: list[str], good: list[str], landmarks: int, penalty: float) -> ToxicityModel:
+    return fit_words(toxic_words, [r["word"] for r in good.collect()], centres, clean_landmarks, penalty)
+
+
+def spread_out(words: list[str], block: int = 256) -> list[str]:
+    """Landmarks for ``words``: each word without an earlier landmark near it, in alphabetical order."""
+    chosen: list[str] = []
+    table = np.zeros((ALPHABET**3, 0), np.float32)
+    for at in range(0, len(words), block):
+        part = _features(words[at : at + block])
+        among, nearest = part.T @ part, (table.T @ part).max(0, initial=0)
+        taken: list[int] = []
+        for k in range(part.shape[1]):
+            if max(nearest[k], among[k, taken].max(initial=0)) < COVERED:
+                taken.append(k)
+        chosen += [words[at + k] for k in taken]
+        table = np.hstack([table, part[:, taken]])
+    return sorted(chosen)
+
+
+def fit_words(bad: list[str], good: list[str], toxic_landmarks: list[str], clean_landmarks: int, penalty: float) -> ToxicityModel:
     """The machine that parts two lists of words, most telling words first."""
-    centres = sorted(bad[: landmarks * 3 // 4])
-    bounds = _bounds(_features(centres))
-    centres += good[: landmarks // 4]
+    bounds = _bounds(_features(toxic_landmarks))
+    centres = toxic_landmarks + good[:clean_landmarks]
     table = _features(centres)
 
     def kernel(words: list[str]) -> np.ndarray:

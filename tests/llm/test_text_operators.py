@@ -231,3 +231,14 @@ def test_a_wrong_label_does_not_clear_an_insult(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     found = toxicity.score_documents(docs_of(spark, [(1, "a grumbwock b"), (2, " ".join(plain))]), model).orderBy("doc_id")
     assert [r.predicted for r in found.collect()] == [1, 0]
+
+
+def test_every_toxic_word_is_found_however_many_there_are(spark):
+    """Invented labels: 250 made-up insults, each in a few toxic texts."""
+    draw = random.Random(8)
+    word = lambda letters, n: "".join(draw.choices(letters, k=n))
+    plain, insults = [word("aeioulnrst", draw.randrange(3, 9)) for _ in range(400)], [word("bcdfghkmpquvwxyz", 8) for _ in range(250)]
+    rows = [(n, " ".join(draw.choices(plain, k=20) + [insults[n % 250]] * (n % 2)), n % 2) for n in range(20_000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    found = toxicity.score_documents(docs_of(spark, list(enumerate([*insults[1::2], *plain]))), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in found] == [1] * 125 + [0] * 400
