@@ -20,7 +20,7 @@ from loanrecon.operators.ranking import SortKey, collapse_copies, ordered_copies
 from loanrecon.plans.portfolio import (
     enrich_portfolio,
     loan_review_key_sql,
-    open_loans,
+    open_loans_filter,
     output_columns,
     reconcile,
     reviewed_loans,
@@ -125,13 +125,12 @@ def reconcile_all_month_ends(tables: LoanTables, store_dir: str, cfg: ReconConfi
     Stored month-ends that the ledger does not hold are neither changed nor
     returned.
     """
-    month_ends = lambda df: {r["date_key"] for r in df.select("date_key").distinct().collect()}
     reviews = store_reviews(tables, store_dir, cfg)
     table = portfolio_table(tables, store_dir, cfg=cfg)
-    in_ledger = month_ends(tables.ledger)
-    closed = in_ledger - month_ends(open_loans(tables.ledger, cfg, all_dates=True))
+    has_open = F.max(F.expr(open_loans_filter(cfg, all_dates=True))).alias("has_open")
+    in_ledger = {r["date_key"]: r["has_open"] for r in tables.ledger.groupBy("date_key").agg(has_open).collect()}
     table.overwrite_partitions(reconcile(tables, cfg, reviews=reviews, all_dates=True))
-    for d in closed & month_ends(table.read()):
+    for d in {d for d, is_open in in_ledger.items() if not is_open} & table.stored("date_key"):
         table.overwrite_partition(tables.spark.createDataFrame([], table.schema), {"date_key": d})
     return table.read().where(F.col("date_key").isin(sorted(in_ledger)))
 

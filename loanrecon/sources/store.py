@@ -123,6 +123,12 @@ class PartitionedTable:
         )
         self.spark.catalog.dropTempView(view)
 
+    def stored(self, column: str) -> set[int]:
+        """Values of an integer partition column that the table has folders for; no data is read."""
+        folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        steps = [step.split("=") for r in folders for step in r["partition"].split("/")]
+        return {int(value) for name, value in steps if name == column and value.isdigit()}
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(self.columns)
 
