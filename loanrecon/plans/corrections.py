@@ -118,7 +118,9 @@ def correct_month_end(tables: LoanTables, store_dir: str, cfg: ReconConfig = DEF
         copies(is_touched(stored, "left_semi"), True).union(copies(rebuilt, False)).groupBy(*columns)
         .agg(F.sum("b").alias("copies_before"), F.sum("a").alias("copies_after")).where("copies_before <> copies_after")
     ).checkpoint()
-    fresh = is_touched(stored, "left_anti").select(*portfolio.columns).union(rebuilt.select(*portfolio.columns)).checkpoint()
+    # Rebalancing writes few files for each bucket and splits the buckets that are large.
+    fresh = is_touched(stored, "left_anti").select(*portfolio.columns).union(rebuilt.select(*portfolio.columns))
+    fresh = fresh.hint("rebalance", "bucket").checkpoint()
     portfolio.overwrite_partitions(fresh)
     filled = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
     for bucket in set(buckets) - filled:
