@@ -1,100 +1,88 @@
-"""Runs of words that stand in several places of the documents, wherever their lines break.
+"""Stretches of words that may repeat elsewhere, found by the MinHash values of short windows.
 
-Every ``length`` words in a row have a hash; where hashes repeat, neighbouring
-positions join into one run. To compare only the few positions that can repeat,
-each stands under an anchor, the smallest hash among its groups of ``GRAM``
-words. Equal words have equal anchors, so a position whose anchor is nowhere
-repeated is left out. The repeated anchors are kept as a bitmap of fixed size;
-a clash there only lets a position through to the comparison.
+The MinHash of a window is the smallest hash among its groups of ``GRAM`` words.
+Neighbouring windows mostly share it, so a text needs one key for about every
+eight words, and any two places with ``GRAM + WINDOW - 1`` equal words in a row
+have a key in common, wherever their lines break.
 
-No pairs of places are written: each place is linked to the first one.
+The keys that stand in several places are kept as a bitmap of fixed size. A clash
+there only lets a stretch through to the exact comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-GRAM = 20
+GRAM, WINDOW = 6, 15
 #: The bitmap has 2 to this power bits.
 BITS = 27
 BASE = 0x9E3779B97F4A7C15
 
+STRETCH = "struct<start int, line int, breaks array<int>, hashes binary, keys array<long>, at array<int>>"
+
 
-def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``(text, start, stop, line, links)`` for each run of at least ``length`` words that repeats.
+def stretches(docs: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, text, n_words, first_line, stretches)`` for each row with at least ``length`` words.
 
-    ``text`` is the hash of a distinct text, ``start`` and ``stop`` count its
-    words, ``line`` is where the run starts. ``links`` lead to a place
-    ``(text, at)`` inside the first run with the same words.
+    ``text`` is the text's hash, ``first_line`` the line of its first word. A stretch is a part of it in which keys repeat
+    at most ``length`` words apart, with ``length`` more words at both ends:
+    ``start`` is its first word, ``line`` the line of that word, ``breaks`` the
+    words at which later lines start, ``hashes`` a 32-bit hash of each word, and
+    ``keys`` stand at the words ``at``. All words are counted from the text's start.
     """
     texts = docs.where(F.length("text") >= 2 * length - 1)
-    slots = _repeated_anchors(texts, length)
-
-    @F.arrow_udf("array<struct<key long, at int, line int>>")
-    def places(column: pa.Array) -> pa.Array:
-        found, ends = [], [0]
-        for text in column:
-            hashes, lines = _words(text.as_py())
-            at = np.empty(0, int)
-            if len(hashes) >= length:
-                slot = _slot(_anchors(hashes, length)[1])
-                at = np.flatnonzero(slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-                found.append((_grams(hashes, length)[at].view(np.int64), at.astype(np.int32), lines[at]))
-            ends.append(ends[-1] + len(at))
-        columns = [np.concatenate([np.empty(0, kind), *(f[k] for f in found)]) for k, kind in enumerate((np.int64, np.int32, np.int32))]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(map(pa.array, columns)), ["key", "at", "line"]))
-
-    placed = texts.select(F.xxhash64("text").alias("text"), F.explode(places("text")).alias("p")).select("text", "p.*")
-    first = placed.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("text", "at")).alias("first")).where("rows > 1")
-    repeated = placed.join(first.select("key", "first"), "key").select("text", "at", "line", F.col("first.text").alias("of"), F.col("first.at").alias("of_at")).distinct()  # equal texts count as one from here on
-    kinds = "text long, start int, stop int, line int, links array<struct<text long, at int>>"
-
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = None
-        for batch in batches:
-            done = []
-            for text, at, line, of, of_at in zip(*(c.to_pylist() for c in batch.columns)):
-                if run is None or text != run["text"] or at > run["stop"] - length + 1:
-                    done += [run] if run else []
-                    run, last = {"text": text, "start": at, "line": line, "links": []}, None
-                if last != (of, of_at - at):  # the next words of the same place need no link
-                    run["links"].append({"text": of, "at": of_at})
-                    last = (of, of_at - at)
-                run["stop"] = at + length
-            yield _batch(done)
-        yield _batch([run] if run else [])
-
-    return repeated.repartition("text").sortWithinPartitions("text", "at").mapInArrow(join_up, kinds)
-
-
-def _batch(runs: list[dict]) -> pa.RecordBatch:
-    link = pa.struct([("text", pa.int64()), ("at", pa.int32())])
-    kinds = {"text": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "line": pa.int32(), "links": pa.list_(link)}
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in runs], kind) for k, kind in kinds.items()], list(kinds))
-
-
-def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
-    """The bitmap of anchors that stand in more than one place."""
-
-    @F.arrow_udf("array<long>")
-    def anchors(column: pa.Array) -> pa.Array:
-        found = []
+    slots = _repeated_keys(texts)
+    kind = pa.struct([
+        ("start", pa.int32()), ("line", pa.int32()), ("breaks", pa.list_(pa.int32())), ("hashes", pa.binary()),
+        ("keys", pa.list_(pa.int64())), ("at", pa.list_(pa.int32())),
+    ])
+
+    @F.arrow_udf(f"struct<n_words int, first_line int, stretches array<{STRETCH}>>")
+    def noted(column: pa.Array) -> pa.Array:
+        counts, firsts, found = [], [], []
         for text in column:
-            hashes = _words(text.as_py())[0]
-            at, values = _anchors(hashes, length) if len(hashes) >= length else (np.empty(0, int), np.empty(0, np.uint64))
-            found.append(values[np.unique(at, return_index=True)[1]])
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)))
-
-    repeated = texts.select(F.explode(anchors("text")).alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    slot = F.shiftrightunsigned("a", 64 - BITS) + 1  # Spark counts the bits of its bitmaps from 1
+            hashes, starts = _words(text.as_py())
+            at, keys = _keys(hashes)
+            slot = _slot(keys)
+            repeated = (slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+            at, keys = at[repeated], keys[repeated].view(np.int64)
+            counts.append(len(hashes))
+            firsts.append(int(np.searchsorted(starts, 0, "right")) - 1)
+            found.append([])
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > length) + 1):
+                if len(part) > 1:  # a passage of ``length`` words has several keys
+                    a, b = max(0, at[part[0]] - length), at[part[-1]] + GRAM + length
+                    line = int(np.searchsorted(starts, a, "right")) - 1
+                    breaks = starts[line + 1 : np.searchsorted(starts, b)]
+                    found[-1].append({
+                        "start": a, "line": line, "breaks": breaks, "hashes": hashes[a:b].astype(np.uint32).tobytes(),
+                        "keys": keys[part], "at": at[part],
+                    })
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int32()), pa.array(firsts, pa.int32()), pa.array(found, pa.list_(kind))], ["n_words", "first_line", "stretches"]
+        )
+
+    return texts.select("doc_id", F.xxhash64("text").alias("text"), noted("text").alias("n")).select("doc_id", "text", "n.*").where(F.col("n_words") >= length)
+
+
+def _repeated_keys(texts: DataFrame) -> np.ndarray:
+    """The bitmap of keys that stand in different texts, or several times in one."""
+
+    @F.arrow_udf("array<struct<key long, twice boolean>>")
+    def keys(column: pa.Array) -> pa.Array:
+        found = [np.unique(_keys(_words(text.as_py())[0])[1], return_counts=True) for text in column]
+        ends = np.cumsum([0, *(len(values) for values, _ in found)])
+        values, counts = (np.concatenate(part) for part in zip(*found)) if found else (np.empty(0, np.uint64), np.empty(0, int))
+        fields = [pa.array(values.view(np.int64)), pa.array(counts > 1)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "twice"]))
+
+    placed = texts.select(F.xxhash64("text").alias("text"), F.explode(keys("text")).alias("k")).select("text", "k.*")
+    repeated = placed.groupBy("key").agg(F.min("text").alias("a"), F.max("text").alias("b"), F.max("twice").alias("twice")).where("a < b or twice")
+    slot = F.shiftrightunsigned("key", 64 - BITS) + 1  # Spark counts the bits of its bitmaps from 1
     parts = repeated.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     slots = np.zeros(1 << BITS - 3, np.uint8)
     for r in parts.toLocalIterator():  # 16 MB at most
@@ -102,29 +90,26 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     return slots
 
 
-def _slot(anchors: np.ndarray) -> np.ndarray:
-    return (anchors >> np.uint64(64 - BITS)).astype(np.int64)
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and line of each word; case does not count."""
+    """Hash of each word, and the word at which each line starts; case does not count."""
     lines = [line.split() for line in (text or "").encode().lower().split(b"\n")]
     hashes = np.array([xxhash.xxh64_intdigest(w) for words in lines for w in words], np.uint64)
-    return hashes, np.repeat(np.arange(len(lines), dtype=np.int32), list(map(len, lines)))
-
-
-def _grams(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every ``width`` words in a row."""
-    powers, inverse = (np.cumprod(np.full(len(hashes), b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
-    sums = np.r_[np.zeros(1, np.uint64), np.cumsum(hashes * powers)]
-    grams = (sums[width:] - sums[:-width]) * inverse[: len(hashes) - width + 1]
-    return (grams ^ grams >> np.uint64(31)) * np.uint64(BASE)
-
-
-def _anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every ``length`` words in a row the position and the hash of their anchor."""
-    gram = min(GRAM, length)
-    grams = _grams(hashes, gram)
-    at = np.lib.stride_tricks.sliding_window_view(grams, length - gram + 1).argmin(1)
-    at += np.arange(len(at))
-    return at, grams[at]
+    return hashes, np.cumsum([0, *map(len, lines[:-1])])
+
+
+def _keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the MinHash keys of all windows, each place once."""
+    if len(hashes) < GRAM + WINDOW - 1:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
+    for k in range(GRAM):
+        grams = grams * np.uint64(BASE) + hashes[k : k + len(grams)]
+    grams = (grams ^ grams >> np.uint64(31)) * np.uint64(BASE)
+    at = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(1)
+    at = np.unique(at + np.arange(len(at)))
+    # The smallest hashes crowd the low end, so they are spread again before their first bits choose a slot.
+    return at, (grams[at] ^ grams[at] >> np.uint64(29)) * np.uint64(BASE)

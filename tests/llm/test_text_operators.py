@@ -201,6 +201,40 @@ def test_repeated_passages_across_and_inside_lines(spark):
     ]
 
 
+def test_repeated_passages_with_edited_words(spark):
+    """Invented passages that two documents share, one word of each second copy changed, added or left out."""
+    draw = random.Random(8)
+    fresh = lambda n: [f"o{draw.randrange(10**7)}" for _ in range(n)]
+    texts, lengths = [], {}
+    for n in range(0, 240, 2):
+        passage = fresh(draw.randrange(54, 130))
+        at = draw.randrange(len(passage))
+        edited = passage[:at] + [["new"], ["new", passage[at]], []][n // 2 % 3] + passage[at + 1 :]
+        breaks = lambda words: "".join(w + ("\n" if n % 4 and k % 9 == 8 else " ") for k, w in enumerate(words))
+        texts += [(n, breaks(fresh(30) + passage + fresh(20))), (n + 1, breaks(fresh(45) + edited + fresh(5)))]
+        lengths[n] = len(passage)
+    texts += [(1000 + n, " ".join(fresh(200))) for n in range(50)]
+    rows = passages.repeated_passages(docs_of(spark, texts)).collect()
+    assert all(r.doc_id < 240 and r.keep_doc_id == r.doc_id // 2 * 2 and r.group_size == 2 for r in rows)
+    found = {r.doc_id for r in rows}
+    assert len(found) >= 0.97 * 240
+    assert all(50 <= r.words <= lengths[r.doc_id // 2 * 2] + 1 for r in rows)
+
+
+def test_repeated_passages_on_odd_texts(spark):
+    draw = random.Random(9)
+    line = " ".join(f"l{k}" for k in range(10))
+    body = " ".join(f"b{draw.randrange(10**6)}" for _ in range(80))
+    texts = [(1, "spam " * 500), (2, f"{line}\n" * 30), (3, "\n\n" + body), (0, "\n\n" + body), (4, None), (5, ""), (6, body + "\n" + body)]
+    docs = docs_of(spark, texts).selectExpr("nullif(doc_id, 0) as doc_id", "text", "_row_sha as stretches")
+    rows = passages.repeated_passages(docs).collect()
+    of = lambda n: sorted((r.line, r.word, r.words, r.kept) for r in rows if r.doc_id == n)
+    assert of(None) == [(2, 0, 80, True)] and of(3) == [(2, 0, 80, False)]
+    assert of(6) == [(0, 0, 80, False), (1, 80, 80, False)]
+    assert all(r.words >= 50 for r in rows) and {r.doc_id for r in rows} == {None, 1, 2, 3, 6}
+    assert passages.repeated_passages(docs_of(spark, [])).collect() == []
+
+
 def test_toxicity_finds_changed_insults(spark):
     """Invented labels: texts with one of two made-up insults are toxic."""
     draw = random.Random(2)
