@@ -6,56 +6,72 @@ start before slot ``floor(i / w)`` and must be done by ``ceil((i + 1) / w)``.
 Serving the released block with the earliest deadline keeps every source less
 than one block from its share at any slot (a Pfair schedule).
 
-Weights are whole numbers of slots in a cycle, after which all shares are met
-exactly and the schedule repeats. One cycle is therefore all that is ever
-scheduled in one place; the slot of any block of any source follows from it by
-arithmetic in a distributed query, however many documents there are.
+Such a schedule is made slot by slot, but it can be cut. What was served before a
+slot depends only on the blocks whose time spans it, so a run-up as long as the
+longest of those times finds it. Tasks therefore schedule separate stretches of
+slots, and these fit together as one schedule.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrecon.llm.shared import cut
 
-CYCLE = 1000
+#: Slots that a task schedules at a time, unless the rarest source needs longer run-ups.
+STRETCH = 1 << 16
 
 
-def shares(weights: dict[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots of each source in a cycle, at least one each, in the proportion of ``weights``."""
+def whole_weights(weights: dict[str | None, float]) -> dict[str | None, int]:
+    """``weights`` as whole numbers, exact to about one in 2**40 of their sum, so that no rounding adds up over the slots."""
     if any(not w > 0 or math.isinf(w) for w in weights.values()):
         raise ValueError("weights must be positive and finite")
-    free, total = max(cycle, 4 * len(weights)) - len(weights), sum(weights.values())
-    exact = {s: max(0.0, w / total * (free + len(weights)) - 1) for s, w in weights.items()}
-    scale = free / sum(exact.values()) if any(exact.values()) else 0
-    slots = {s: 1 + int(x * scale) for s, x in exact.items()}
-    rest = free + len(weights) - sum(slots.values())
-    by_rest = sorted(exact, key=lambda s: (int(exact[s] * scale) - exact[s] * scale, str(s)))
-    for source in by_rest[:rest]:
-        slots[source] += 1
-    return slots
-
-
-def schedule(slots: dict[str | None, int]) -> list[str | None]:
-    """The source served in each slot of one cycle, by earliest deadline among released blocks."""
-    cycle = sum(slots.values())
-    waiting = [(0, str(s), n, 0, s) for n, s in enumerate(slots)]
+    total = sum(weights.values())
+    return {s: max(1, round(w / total * (1 << 40))) for s, w in sorted(weights.items(), key=lambda x: (x[0] is None, x[0] or ""))}
+
+
+def schedule(weights: list[int], start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """The source, by its position in ``weights``, and its block served in each slot from ``start`` to before ``stop``.
+
+    Stretches that are scheduled apart join up without a gap or a repeated block.
+    """
+    return _serve(weights, _served_before(weights, start), start, stop, _served_before(weights, stop))
+
+
+def _served_before(weights: list[int], slot: int) -> list[int]:
+    """Blocks that each source has had before ``slot``."""
+    whole = sum(weights)
+    start = max(0, slot + whole // -min(weights))  # no block that is open at ``slot`` was released earlier
+    served = [start * w // whole for w in weights]
+    begun = [n for n, w in enumerate(weights) if start * w % whole]
+    for n in sorted(begun, key=lambda n: -((served[n] + 1) * whole // -weights[n]))[: start - sum(served)]:
+        served[n] += 1
+    for n, _ in _serve(weights, list(served), start, slot):
+        served[n] += 1
+    return served
+
+
+def _serve(weights: list[int], served: list[int], start: int, stop: int, upto: list[int] | None = None) -> Iterator[tuple[int, int]]:
+    """Serve released blocks by earliest deadline; with ``upto``, just the blocks before it, all of them by ``stop``."""
+    whole = sum(weights)
+    waiting = [(block * whole // weights[n], n, block) for n, block in enumerate(served) if not upto or block < upto[n]]
     heapq.heapify(waiting)
-    ready: list = []
-    served = []
-    for slot in range(cycle):
+    ready: list[tuple[int, int, int]] = []
+    for slot in range(start, stop):
         while waiting and waiting[0][0] <= slot:
-            _, name, n, block, source = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * cycle // slots[source]), name, n, block, source))
-        _, name, n, block, source = heapq.heappop(ready)
-        served.append(source)
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * cycle // slots[source], name, n, block + 1, source))
-    return served
+            _, n, block = heapq.heappop(waiting)
+            due = -((block + 1) * whole // -weights[n])
+            heapq.heappush(ready, (min(due, stop) if upto else due, n, block))
+        _, n, block = heapq.heappop(ready)
+        yield n, block
+        if not upto or block + 1 < upto[n]:
+            heapq.heappush(waiting, ((block + 1) * whole // weights[n], n, block + 1))
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict[str | None, float]:
@@ -66,52 +82,61 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict[str | None, fl
     return {r["source"]: r["count"] ** power for r in docs.groupBy("source").count().collect()}
 
 
-def mix(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32, cycle: int = CYCLE) -> DataFrame:
+def mix(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32) -> DataFrame:
     """``(doc_id, source, block, slot, place)`` for each row of ``docs``.
 
     Read in the order of ``slot`` and ``place``, the documents follow the
     target weights. Documents of a source come in a pseudo-random order, in
     blocks of ``block_rows``. All documents are placed: once a source has run
     out its slots stay empty and the others keep their proportions. Repeated
-    rows are placed each; a source without weight raises an error.
+    rows are placed each; a source without weight raises an error. An empty
+    table gives an empty result, and other columns of ``docs`` are not read.
     """
     rows = docs.select("doc_id", "source", F.xxhash64("doc_id", "source").alias("h"))
-    total = rows.count()
-    missing = {r["source"] for r in rows.select("source").distinct().collect()} - set(weights)
+    sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}  # one row for each source
+    missing = set(sizes) - set(weights)
     if missing:
         raise ValueError(f"no target weight for {sorted(map(str, missing))[:5]}")
     # Numbering a source takes two levels, so that no task ever holds a whole source.
+    total = sum(sizes.values())
     parts = max(1, total // max(256, math.isqrt(total)))
     rows = cut(rows.withColumn("part", F.pmod(F.shiftright("h", 8), F.lit(parts))))
     within = Window.partitionBy("source", "part").orderBy("h", "doc_id")
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy("source", "part").count()
     offsets = cut(counts.select("source", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
+    nth = F.col("nth") + F.col("offset")
     numbered = rows.withColumn("nth", F.row_number().over(within) - 1).alias("r").join(
         offsets.alias("o"), F.expr("r.source <=> o.source and r.part = o.part")
-    ).select("doc_id", "r.source", (F.col("nth") + F.col("offset")).alias("nth"))
-
-    slots = shares(weights, cycle)
-    places: dict[str | None, list[int]] = {s: [] for s in slots}
-    for slot, source in enumerate(schedule(slots)):
-        places[source].append(slot)
-    length = sum(slots.values())
-    timetable = docs.sparkSession.createDataFrame(list(places.items()), "of string, places array<int>")
-    block = F.floor(F.col("nth") / block_rows)
-    turn = F.size("places")
-    return (
-        numbered.join(F.broadcast(timetable), F.col("source").eqNullSafe(F.col("of")))  # ``length`` numbers in all
-        .withColumn("block", block)
-        .select(
-            "doc_id",
-            "source",
-            "block",
-            (F.floor(F.col("block") / turn) * length + F.get("places", (F.col("block") % turn).cast("int"))).alias("slot"),
-            (F.col("nth") % block_rows).cast("int").alias("place"),
-        )
+    ).select("doc_id", "r.source", F.floor(nth / block_rows).alias("block"), (nth % block_rows).cast("int").alias("place"))
+    blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
+    slots = _timetable(docs, weights, blocks).alias("t")
+    return numbered.alias("n").join(slots, F.expr("n.source <=> t.source and n.block = t.block")).select(
+        "doc_id", "n.source", "n.block", "slot", "place"
     )
 
 
+def _timetable(docs: DataFrame, weights: dict[str | None, float], blocks: dict[str | None, int]) -> DataFrame:
+    """``(source, block, slot)`` for the given number of blocks of each source."""
+    whole = whole_weights(weights)
+    names, shares = list(whole), list(whole.values())
+    end = max((-(n * sum(shares) // -whole[s]) for s, n in blocks.items()), default=0)
+    length = max(STRETCH, 4 * sum(shares) // min(shares, default=1))
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch.column(0).to_pylist()):
+            served = enumerate(schedule(shares, start, min(start + length, end)), start)
+            kept = [(names[n], block, slot) for slot, (n, block) in served if block < blocks.get(names[n], 0)]
+            columns = zip(*kept) if kept else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["source", "block", "slot"]
+            )
+
+    stretches = -(-end // length)
+    starts = docs.sparkSession.range(0, end, length, max(1, min(stretches, 10_000)))
+    return starts.mapInArrow(slots, "source string, block long, slot long")
+
+
 def placed(docs: DataFrame, weights: dict[str | None, float], block_rows: int = 32) -> DataFrame:
     """``(row, slot, place)``: every row of ``docs`` and where it stands in the order of :func:`mix`; equal rows share a place.
 

@@ -1,6 +1,7 @@
 """Operators for training text against brute force over small invented rows, odd ones included."""
 
 import hashlib
+import itertools
 import random
 import re
 from datetime import date
@@ -126,13 +127,30 @@ def test_shards_fit_and_only_large_buckets_split(spark):
         assert sum(v for s, v in sizes.items() if s.startswith(shard[:-1])) > 3000  # its parent had to split
 
 
-def test_schedule_stays_within_a_block():
-    slots = mixing.shares({"a": 5.0, "b": 3.0, "c": 0.01, None: 1.5}, 100)
-    order = mixing.schedule(slots)
-    assert len(order) == sum(slots.values()) == 100
-    for source, weight in slots.items():
-        lag = [order[: t + 1].count(source) - weight * (t + 1) / 100 for t in range(100)]
-        assert max(map(abs, lag)) < 1
+@pytest.mark.parametrize("weights", [{"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}, {"a": 5.0, "b": 3.0, "c": 0.1, None: 1.5}, {"a": 2**0.5, "b": 1.0}, {"a": 7.0}])
+def test_schedule_stays_within_a_block(weights):
+    whole = mixing.whole_weights(weights)
+    slots, served = 100_000, dict.fromkeys(weights, 0)
+    stretches = (mixing.schedule(list(whole.values()), at, at + 5_000) for at in range(0, slots, 5_000))
+    for t, (n, block) in enumerate(itertools.chain.from_iterable(stretches), 1):
+        source = list(whole)[n]
+        assert block == served[source]
+        served[source] += 1
+        assert all(abs(served[s] - w / sum(weights.values()) * t) < 1 for s, w in weights.items())
+    assert t == slots
+
+
+def test_mix_over_several_stretches_follows_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 16)
+    docs = spark.range(3000).selectExpr("id as doc_id", "'t' as text", "if(id % 3 = 0, null, if(id % 3 = 1, 'a', 'b')) as source", "1 as slot", "2 as place")
+    weights = {None: 1.0, "a": 2.0, "b": 2.5}
+    rows = sorted(mixing.mix(docs, weights, 4).collect(), key=lambda r: (r.slot, r.place))
+    assert sorted(r.doc_id for r in rows) == list(range(3000))
+    until = min(max(r.slot for r in rows if r.source == s) for s in weights)
+    for t in range(1, until + 1):
+        for s, w in weights.items():
+            assert abs(len({r.block for r in rows if r.source == s and r.slot < t}) - w / 5.5 * t) < 1
+    assert mixing.mix(docs.limit(0), weights).count() == 0 == mixing.mix(docs.limit(0), {}).count()
 
 
 def test_mix_places_every_row_once(spark):
