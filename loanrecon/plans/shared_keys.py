@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from loanrecon.config import DEFAULT_CONFIG, ReconConfig
 from loanrecon.functions.text import match_key
-from loanrecon.operators.components import connected_components, cut
+from loanrecon.operators.components import connected_components
 from loanrecon.plans.portfolio import LOOKUP_SIDES, lookup_key_sql, lookup_side, open_loans
 from loanrecon.sources.readers import LoanTables
+from loanrecon.sources.store import materialize, new_run_folder
 
 
 def shared_key_groups(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -33,10 +34,11 @@ def shared_key_groups(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) ->
     uses = shared[0]
     for more in shared[1:]:
         uses = uses.union(more)
-    uses = cut(uses)
+    folder = new_run_folder(uses.sparkSession, "shared-keys")
+    uses = materialize(uses, f"{folder}/uses")
     # A key is linked to its smallest number only, so a key that very many numbers share gives no more links than numbers.
     keys = uses.groupBy("key").agg(F.min("loan_number").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = cut(uses.join(keys, "key").select("loan_number", "first"))
+    links = materialize(uses.join(keys, "key").select("loan_number", "first"), f"{folder}/links")
     members = connected_components(links).toDF("loan_number", "group_number")
     sizes = members.groupBy("group_number").agg(F.count(F.lit(1)).alias("loan_numbers"))
     lookups = links.groupBy("loan_number").agg(F.count(F.lit(1)).alias("shared_lookups"))
