@@ -124,20 +124,31 @@ def loan_history(tables: LoanTables) -> DataFrame:
     no run.
     """
     # One row per month-end, so this window without partitions stays small.
-    snapshots = tables.ledger.select("date_key").where("date_key is not null").distinct().withColumn(
-        "nth", F.row_number().over(Window.orderBy("date_key"))
+    snapshots = F.broadcast(
+        tables.ledger.select("date_key").distinct().withColumn("nth", F.row_number().over(Window.orderBy("date_key")).cast("bigint"))
     )
-    state = {c: F.expr(match_key_sql(c)) if c in STATE_TEXTS else F.col(c) for c in STATE_COLUMNS}
-    keys = [f"__{c}" for c in STATE_COLUMNS]
-    spelling = [F.min(c).alias(c) for c in STATE_COLUMNS]
+    # A loan keeps its state for many month-ends, so each stored spelling is first reduced to one
+    # number for every 63 snapshots, whose bits tell which of them hold it.
     held = (
-        tables.ledger.select("date_key", *STATE_COLUMNS, *(e.alias(f"__{c}") for c, e in state.items()))
-        .groupBy("date_key", *keys).agg(*spelling)
-        .join(snapshots, "date_key")
+        tables.ledger.join(snapshots, "date_key")
+        .groupBy(*STATE_COLUMNS, F.expr("nth div 63").alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(nth % 63 as int)))").alias("bits"))
     )
-    run = F.col("nth") - F.row_number().over(Window.partitionBy(*keys).orderBy("nth"))
+    places = lambda bits: f"filter(sequence(0, 62), i -> getbit({bits}, i) = 1)"
+    runs = held.selectExpr(
+        *STATE_COLUMNS, "block",
+        f"inline(arrays_zip({places('bits & ~shiftleft(bits, 1)')}, {places('bits & ~shiftright(bits, 1)')})) AS (first, last)",
+    ).selectExpr(*STATE_COLUMNS, "block * 63 + first AS first", "block * 63 + last AS last")
+
+    # Runs of other spellings and of the next 63 snapshots may overlap or go on.
+    state = {f"__{c}": F.expr(match_key_sql(c)) if c in STATE_TEXTS else F.col(c) for c in STATE_COLUMNS}
+    ordered = Window.partitionBy(*state).orderBy("first")
+    before = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        held.withColumn("run", run).groupBy(*keys, "run")
-        .agg(*spelling, F.min("date_key").alias("valid_from"), F.max("date_key").alias("valid_to"))
+        runs.withColumns(state).withColumn("starts", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*state, "run").agg(*[F.min(c).alias(c) for c in STATE_COLUMNS], F.min("first").alias("first"), F.max("last").alias("last"))
+        .join(snapshots.select(F.col("nth").alias("first"), F.col("date_key").alias("valid_from")), "first")
+        .join(snapshots.select(F.col("nth").alias("last"), F.col("date_key").alias("valid_to")), "last")
         .select(*STATE_COLUMNS, "valid_from", "valid_to")
     )

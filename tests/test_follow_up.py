@@ -19,6 +19,22 @@ def test_history_has_a_row_for_each_unbroken_run(spark):
     ]
 
 
+def test_history_over_many_snapshots(spark):
+    """Runs of two spellings that overlap or go on, over more snapshots than one number has bits."""
+    months = [(1990 + n // 12) * 10000 + (n % 12 + 1) * 100 + 28 for n in range(150)]
+    held = {"open": range(0, 70), "OPEN ": range(60, 126), "Open": range(127, 150)}
+    loan = lambda n, status: golden._ledger("H1", "ML", "01-10000001", golden.SF, 700, 1, months[n], status)
+    other = [golden._ledger("H2", "IL", None, None, 700, None, m) for m in months]
+    tables = golden.golden_tables(spark, {"ledger": other + [loan(n, status) for status, places in held.items() for n in places]})
+    history = follow_up.loan_history(tables)
+    assert sorted((r.acct_nbr, r.status_description, r.valid_from, r.valid_to) for r in history.collect()) == [
+        ("H1", "OPEN ", months[0], months[125]), ("H1", "Open", months[127], months[149]), ("H2", "OPEN", months[0], months[149])
+    ]
+    # States are reduced over the month-ends before they are shuffled.
+    shuffles = [line for line in history._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning" in line]
+    assert shuffles and not any("orig_balance" in line and "date_key" in line for line in shuffles)
+
+
 def test_sample_draws_a_rounded_up_share_and_ignores_repeated_rows(spark):
     ledger = [golden._ledger(f"S{n}", "AFS", None, golden.SF, 700, 1) for n in range(11)]
     ledger += [golden._ledger("P1", "ML", "00-00000000", golden.SF, 700, 1)]
