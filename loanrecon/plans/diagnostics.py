@@ -404,15 +404,15 @@ def attribute_changes(
         portfolio = reconcile(tables, cfg, all_dates=True)
     keyed = portfolio.selectExpr(
         f"{match_key_sql('src_type_cd')} AS source", "acct_nbr", "date_key", "orig_fico", "orig_ltv"
-    )
+    ).repartition("source", "acct_nbr")  # both steps below group within an account
     values = lambda column: F.nullif(F.array_sort(F.collect_set(column)).cast("string"), F.lit("[]"))
     per_date = keyed.groupBy("source", "acct_nbr", "date_key").agg(
         values("orig_fico").alias("orig_fico"), values("orig_ltv").alias("orig_ltv")
     )
     per_account = per_date.groupBy("source", "acct_nbr").agg(
-        F.count_distinct("date_key").alias("month_ends"),
-        F.count_distinct("orig_fico").alias("fico_values"),
-        F.count_distinct("orig_ltv").alias("ltv_values"),
+        F.count("date_key").alias("month_ends"),
+        F.size(F.collect_set("orig_fico")).cast("bigint").alias("fico_values"),
+        F.size(F.collect_set("orig_ltv")).cast("bigint").alias("ltv_values"),
         F.min("date_key").alias("first_date_key"),
         F.max("date_key").alias("last_date_key"),
     )

@@ -24,6 +24,12 @@ def test_attribute_changes_need_another_set_of_values(spark):
     assert [(r.acct_nbr, r.month_ends, r.fico_values, r.ltv_values) for r in found] == [("moved", 2, 1, 2)]
 
 
+def test_attribute_changes_shuffle_each_row_once(spark):
+    portfolio_rows = spark.createDataFrame([], "src_type_cd string, acct_nbr string, date_key int, orig_fico int, orig_ltv decimal(9,4)")
+    plan = diagnostics.attribute_changes(None, portfolio=portfolio_rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1 and "Expand" not in plan
+
+
 def test_unmatched_status_marks_exactly_the_unreviewed_loans(spark):
     cfg = replace(DEFAULT_CONFIG, unmatched_status="NA")
     found = sorted((r.acct_nbr, r.check_status) for r in portfolio.reconcile(golden.golden_tables(spark), cfg).collect()
