@@ -122,9 +122,17 @@ def key_collisions(tables: LoanTables, cfg: ReconConfig = DEFAULT_CONFIG) -> Dat
 
 
 def ledger_duplicates(tables: LoanTables) -> DataFrame:
-    """Ledger rows stored more than once (all columns equal, NULL equal to NULL)."""
+    """Ledger rows stored more than once (all columns equal, NULL equal to NULL).
+
+    Nearly all rows stand alone, so rows are counted by a short hash first: a
+    task then holds a few bytes for each row. Only rows whose hash repeats are
+    compared in full.
+    """
+    rows = tables.ledger.withColumn("__hash", F.xxhash64(*LEDGER_COLUMNS))
+    repeated = rows.groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows")).where("__rows >= 2").select("__hash")
     return (
-        tables.ledger.groupBy(*LEDGER_COLUMNS)
+        rows.join(repeated, "__hash", "left_semi")
+        .groupBy(*LEDGER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

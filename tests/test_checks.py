@@ -30,6 +30,13 @@ def test_attribute_changes_shuffle_each_row_once(spark):
     assert plan.count("hashpartitioning") == 1 and "Expand" not in plan
 
 
+def test_duplicates_compare_only_rows_whose_hash_repeats(spark):
+    row = lambda acct, date=20171231: golden._ledger(acct, "ML", None, golden.SF, None, 1, date)
+    found = diagnostics.ledger_duplicates(golden.golden_tables(spark, {"ledger": [row("D1"), row("D2"), row("D1"), row("D1", 20171130)]}))
+    assert [(r.date_key, r.acct_nbr, r.copies) for r in found.collect()] == [(20171231, "D1", 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unmatched_status_marks_exactly_the_unreviewed_loans(spark):
     cfg = replace(DEFAULT_CONFIG, unmatched_status="NA")
     found = sorted((r.acct_nbr, r.check_status) for r in portfolio.reconcile(golden.golden_tables(spark), cfg).collect()
