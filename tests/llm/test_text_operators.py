@@ -239,6 +239,22 @@ def test_repeated_passages_with_edited_words(spark):
     assert all(50 <= r.words <= lengths[r.doc_id // 2 * 2] + 1 for r in rows)
 
 
+def test_repeated_passages_whose_parts_stand_in_many_texts(spark):
+    """Invented passages that two documents share, while many others hold parts too short to count."""
+    draw = random.Random(12)
+    fresh = lambda n: [f"o{draw.randrange(10**7)}" for _ in range(n)]
+    texts, others = [], []
+    for n in range(0, 80, 2):
+        passage = fresh(50 + n % 3 * 10)
+        edited = passage[:25] + ["new"] + passage[26:] if n % 4 else passage
+        texts += [(n, " ".join(fresh(60) + passage + fresh(60))), (n + 1, " ".join(fresh(60) + edited + fresh(60)))]
+        cuts = [(at, at + size) for size in (28, 38, 49) for at in range(0, len(passage) - size + 1, 3)]
+        others += [" ".join(fresh(60) + passage[a:b] + fresh(60)) for a, b in draw.choices(cuts, k=12)]
+        others += [" ".join(fresh(60) + passage[a:b] + fresh(60)) for a, b in ((0, 30), (len(passage) - 30, len(passage)))]
+    rows = passages.repeated_passages(docs_of(spark, texts + list(enumerate(others, 1000)))).collect()
+    assert {(r.doc_id, r.keep_doc_id) for r in rows if r.doc_id < 1000} == {(n, n // 2 * 2) for n in range(80)}
+
+
 def test_repeated_passages_on_odd_texts(spark):
     draw = random.Random(9)
     line = " ".join(f"l{k}" for k in range(10))
